@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basingrid.functions.cells import as_col
@@ -118,3 +118,36 @@ def to_lonlat(x: str | Column, y: str | Column, epsg: str | Column) -> tuple[Col
     lat = (F.when(code == 4326, yc).when(code == 3857, wm_lat)
              .when(is_utm_north(code), utm_lat))
     return lon, lat
+
+
+def project_to_lonlat(df: DataFrame, x: str = "x", y: str = "y", epsg: str = "epsg") -> DataFrame:
+    """Add ``lon`` and ``lat`` (degrees) for vertices in column ``epsg``.
+
+    The transverse mercator inverse is computed in stages (auxiliary
+    coordinates, conformal coordinates, latitude), each its own projection, so
+    the plan never repeats the series inside later expressions.
+    """
+    code = F.col(epsg)
+    utm = is_utm_north(code)
+    xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
+    staged = df.withColumns({
+        "_xi": F.when(utm, yc / (UTM_K0 * _A)),
+        "_eta": F.when(utm, (xc - UTM_FALSE_EASTING) / (UTM_K0 * _A)),
+    })
+    xi, eta = F.col("_xi"), F.col("_eta")
+    xi_p, eta_p = xi, eta
+    for j, b in enumerate(_BETA, start=1):
+        xi_p = xi_p - b * F.sin(2 * j * xi) * F.cosh(2 * j * eta)
+        eta_p = eta_p - b * F.cos(2 * j * xi) * F.sinh(2 * j * eta)
+    staged = staged.withColumns({"_xi_p": xi_p, "_eta_p": eta_p})
+    staged = staged.withColumn("_chi", F.asin(F.sin(F.col("_xi_p")) / F.cosh(F.col("_eta_p"))))
+    chi = F.col("_chi")
+    phi = chi
+    for j, d in enumerate(_DELTA, start=1):
+        phi = phi + d * F.sin(2 * j * chi)
+    lon0 = (code - 32600).cast("double") * 6.0 - 183.0
+    utm_lon = lon0 + F.degrees(F.atan2(F.sinh(F.col("_eta_p")), F.cos(F.col("_xi_p"))))
+    wm_lon, wm_lat = web_mercator_to_lonlat(xc, yc)
+    lon = F.when(code == 4326, xc).when(code == 3857, wm_lon).when(utm, utm_lon)
+    lat = F.when(code == 4326, yc).when(code == 3857, wm_lat).when(utm, F.degrees(phi))
+    return staged.withColumns({"lon": lon, "lat": lat}).drop("_xi", "_eta", "_xi_p", "_eta_p", "_chi")

@@ -94,6 +94,12 @@ class NamedTextFiles(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the sink; its code ships with the task, so executors need no install."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(NamedTextFiles)
 
 
@@ -109,7 +115,7 @@ def write_named_files(lines: DataFrame, folder: str, file: str = "file", seq: st
 
 def read_named_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     """``file, seq, line`` of written files (seq from 0), checking LF endings."""
-    raw = (spark.read.option("wholetext", True).option("pathGlobFilter", glob).text(folder)
+    raw = (spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
                 .select(F.substring_index(F.input_file_name(), "/", -1).alias("file"), "value"))
     parts = raw.select("file", F.posexplode(F.split("value", "\n")).alias("seq", "line"),
                        F.size(F.split("value", "\n")).alias("_n"), "value")
