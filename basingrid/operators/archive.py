@@ -30,8 +30,11 @@ def monthly_file_name(variable: F.Column, year: F.Column, month: F.Column) -> F.
     return F.concat(F.lit(FILE_PREFIX), variable, F.lit("_"), year, F.lit("_"), month, F.lit(FILE_SUFFIX))
 
 
-def inventory(listing: DataFrame) -> DataFrame:
-    """Archive files of a listing (non-empty, ``.nc``), with parsed variable/year/month."""
+def inventory(listing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Archive files of a listing (non-empty, ``.nc``), with parsed variable/year/month.
+
+    ``keep`` names listing columns to pass through.
+    """
     name = last_segment("path")
     files = listing.where(name.endswith(FILE_SUFFIX) & (F.col("length") > 0))
 
@@ -39,7 +42,7 @@ def inventory(listing: DataFrame) -> DataFrame:
         return F.nullif(F.regexp_extract(last_segment("path"), MONTHLY_FILE_PATTERN, i), F.lit(""))
 
     return files.select("path", name.alias("file_name"), "length",
-                        part(1).alias("variable"), part(2).alias("year"), part(3).alias("month"))
+                        part(1).alias("variable"), part(2).alias("year"), part(3).alias("month"), *keep)
 
 
 def _valid_month(m: F.Column) -> F.Column:
