@@ -12,14 +12,14 @@ RESULT_SCHEMA = ("path string, file_name string, variable string, year string, m
                  "first_seen timestamp_ntz")
 
 
-def watch(spark: SparkSession, landing: str, schema, target: str) -> DataFrame:
+def watch(spark: SparkSession, landing: str, schema, target: str, files_per_batch: int = 1) -> DataFrame:
     """Stream listing rows; append each new archive path once with ``first_seen``.
 
     De-duplication by path is streaming state keyed by path (one entry per
     archive file), committed to the checkpoint with the query's progress, so
     a restart neither repeats nor loses a file.
     """
-    listing = landing_stream(spark, landing, schema)
+    listing = landing_stream(spark, landing, schema, files_per_batch)
     files = (inventory(listing, keep=("modified_at",))
              .select("path", "file_name", "variable", "year", "month",
                      F.col("modified_at").alias("first_seen"))
