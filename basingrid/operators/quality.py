@@ -37,12 +37,15 @@ def duplicate_keys(grid: DataFrame) -> DataFrame:
     """Cell keys delivered more than once, with their files and distinct values."""
     rows = grid.select("variable", "time", cell_lat("lat").alias("lat"), cell_lon("lon").alias("lon"),
                        "file_name", nan_to_null("value").alias("value"))
+    # One aggregation pass, no distinct expansion: a key's file and value sets
+    # are bounded by the deliveries that carry it and are combined map-side.
     out = rows.groupBy("variable", "time", "lat", "lon").agg(
-        F.count("*").alias("n_rows"), F.count_distinct("file_name").alias("n_files"),
-        F.count_distinct("value").alias("n_values"),
-        F.array_sort(F.collect_set("file_name")).alias("files"))
+        F.count("*").alias("n_rows"),
+        F.array_sort(F.collect_set("file_name")).alias("files"),
+        F.size(F.collect_set("value")).cast("long").alias("n_values"))
     return (out.where(F.col("n_rows") > 1)
-               .select("variable", "time", "lat", "lon", "n_rows", "n_files", "n_values",
+               .select("variable", "time", "lat", "lon", "n_rows",
+                       F.size("files").cast("long").alias("n_files"), "n_values",
                        (F.col("n_values") > 1).alias("conflict"), "files"))
 
 

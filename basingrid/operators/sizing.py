@@ -2,10 +2,11 @@
 
 Cell tables, masks and rectangles are small next to the grid, but their
 size is not known until they are built. ``materialize`` writes such a table
-to the session's checkpoint folder (cutting its lineage, so a lost executor
-does not recompute the grid scan behind it) and counts it; ``broadcast_if``
-broadcasts it only under a row bound and otherwise leaves Spark a shuffle
-join.
+as Parquet under the session's shared checkpoint folder and reads it back:
+the plan behind it runs once, its lineage is cut (a lost executor re-reads
+the files instead of re-scanning the grid), and the row count comes from
+the Parquet footers. ``broadcast_if`` broadcasts it only under a row bound
+and otherwise leaves Spark a shuffle join.
 """
 
 from __future__ import annotations
@@ -13,14 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basingrid.session import shared_dir
+from basingrid.session import run_dir
 
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    shared_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
+    """Write ``df`` to a fresh folder of the shared checkpoint area; return it re-read and its row count."""
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    stored = spark.read.parquet(path)
     return stored, stored.count()
 
 
@@ -28,7 +32,7 @@ def broadcast_if(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, name: str = "stage") -> DataFrame:
     """Materialise ``df`` and mark it for broadcast when it has at most ``max_rows`` rows."""
-    stored, rows = materialize(df)
+    stored, rows = materialize(df, name)
     return broadcast_if(stored, rows, max_rows)
