@@ -2,7 +2,8 @@
 
 Spark's own writers name their output ``part-*``. Hydrological models expect
 fixed names (``station<N>_pcp.txt``, ``stations.cli``), so those are written
-by a small Python data source: rows ``(file, line)`` arrive hash-partitioned
+by a small Python data source (a file name may hold sub-folders, such as
+one folder per watershed): rows ``(file, line)`` arrive hash-partitioned
 by file and sorted by (file, seq), and each task streams every file it owns
 to a temporary name beside the target and renames it into place when the
 file is complete. A retried task rewrites the same files with the same
@@ -63,7 +64,9 @@ class _NamedTextWriter(DataSourceArrowWriter):
                     if name != current:
                         finish()
                         current = name
-                        tmp = f"{root}/.{name}.{token}.tmp"
+                        parent, _, base = f"{root}/{name}".rpartition("/")
+                        filesystem.create_dir(parent, recursive=True)
+                        tmp = f"{parent}/.{base}.{token}.tmp"
                         stream = filesystem.open_output_stream(tmp)
                     stream.write(("\n".join(lines[start:i]) + "\n").encode("utf-8"))
                     start = i
@@ -113,10 +116,17 @@ def write_named_files(lines: DataFrame, folder: str, file: str = "file", seq: st
     return folder
 
 
-def read_named_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    """``file, seq, line`` of written files (seq from 0), checking LF endings."""
-    raw = (spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
-                .select(F.substring_index(F.input_file_name(), "/", -1).alias("file"), "value"))
+def read_named_files(spark: SparkSession, folder: str, glob: str, recursive: bool = False) -> DataFrame:
+    """``file, seq, line`` of written files (seq from 0), checking LF endings.
+
+    With ``recursive``, files in sub-folders are read too; ``file`` is then the
+    path below ``folder``.
+    """
+    reader = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", recursive)
+    root = folder.rstrip("/").split("://")[-1]
+    name = (F.regexp_extract(F.input_file_name(), r"^.*?\Q" + root + r"\E/(.*)$", 1) if recursive
+            else F.substring_index(F.input_file_name(), "/", -1))
+    raw = reader.text(folder, wholetext=True).select(name.alias("file"), "value")
     parts = raw.select("file", F.posexplode(F.split("value", "\n")).alias("seq", "line"),
                        F.size(F.split("value", "\n")).alias("_n"), "value")
     ends_lf = F.col("value").endswith("\n")
