@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basingrid.functions.text import station_file_name
-from basingrid.operators import elevation, grid, stations
+from basingrid.operators import elevation, grid, sizing, stations
 from basingrid.session import run_dir
 from basingrid.sources import files
 from basingrid.sources.tables import read_table
@@ -21,7 +21,8 @@ def _steps(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     g = read_table(spark, folder, "grid_obs")
     steps = grid.unique_steps(g, STATION_VARIABLE)
     cells = grid.cells(grid.of_variable(g, STATION_VARIABLE))
-    return steps, stations.number_cells(cells)
+    # Stations are one row per cell; broadcast under a checked bound so steps are not shuffled by cell.
+    return steps, sizing.small(stations.number_cells(cells), name="stations")
 
 
 def _ordered(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

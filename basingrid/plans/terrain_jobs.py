@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basingrid.functions.cells import cell_lat, cell_lon
-from basingrid.operators import elevation, grid
+from basingrid.operators import elevation, grid, sizing
 from basingrid.session import run_dir
 from basingrid.sources.tables import read_table
 
@@ -54,12 +54,14 @@ def elevation_at_cells(spark: SparkSession, folder: str) -> DataFrame:
 def grid_with_elevation(spark: SparkSession, folder: str) -> DataFrame:
     """Every grid row with the raw terrain elevation of its cell centre.
 
-    Elevation is looked up once per distinct cell and joined back.
+    Elevation is looked up once per distinct cell; that cell table is written
+    once and broadcast under a checked bound, so the grid is never shuffled
+    by cell (a hot cell would otherwise land in one task).
     """
     tiles, gt = _raster(spark, folder)
     g = read_table(spark, folder, "grid_obs")
     cells = elevation.sample(grid.cells(g), ["lat", "lon"], tiles, gt)
     keyed = g.withColumn("_lat", cell_lat("lat")).withColumn("_lon", cell_lon("lon"))
-    cells = cells.select(F.col("lat").alias("_lat"), F.col("lon").alias("_lon"),
-                         F.col("raw").alias("elevation_m"))
+    cells = sizing.small(cells.select(F.col("lat").alias("_lat"), F.col("lon").alias("_lon"),
+                                      F.col("raw").alias("elevation_m")), name="cell_elevation")
     return keyed.join(cells, ["_lat", "_lon"], "left").drop("_lat", "_lon")
