@@ -14,18 +14,14 @@ from pyspark.sql import functions as F
 
 from basingrid.functions.cells import CELL_DECIMALS
 
-SLAB_KEY = ("file_name", "variable", "time", "row0", "col0")
-
-
 def is_broken(slabs_col_packed: str = "packed") -> F.Column:
     return F.size(slabs_col_packed) != F.col("ny") * F.col("nx")
 
 
-def flatten(slabs: DataFrame, keep_broken_prefix: bool = True) -> DataFrame:
-    """One row per (slab_id, k) with grid indices, centre and decoded value."""
+def _elements(slabs: DataFrame, keep_broken_prefix: bool) -> DataFrame:
     n = F.col("ny") * F.col("nx")
     values = F.slice("packed", 1, F.least(F.size("packed"), n)) if keep_broken_prefix else F.col("packed")
-    e = slabs.select("slab_id", "variable", "time", "row0", "col0", "ny", "nx", "lat_first", "lon_first",
+    e = slabs.select("slab_id", "file_name", "variable", "time", "row0", "col0", "ny", "nx", "lat_first", "lon_first",
                      "lat_step", "lon_step", "scale_factor", "add_offset", "fill_value",
                      F.posexplode(values).alias("k", "p"))
     r = F.floor(F.col("k") / F.col("nx")).cast("int")
@@ -33,12 +29,17 @@ def flatten(slabs: DataFrame, keep_broken_prefix: bool = True) -> DataFrame:
     iy = F.when(F.col("lat_step") < 0, F.col("row0") + r).otherwise(F.col("row0") + F.col("ny") - 1 - r)
     value = F.when(F.col("p").isNull() | (F.col("p") == F.col("fill_value")), F.lit(None).cast("double")) \
              .otherwise(F.col("p") * F.col("scale_factor") + F.col("add_offset"))
-    return e.select("slab_id", F.col("k").cast("int").alias("k"), "variable", "time",
+    return e.select("slab_id", F.col("k").cast("int").alias("k"), "file_name", "variable", "time",
                     iy.cast("int").alias("iy"), (F.col("col0") + c).cast("int").alias("ix"),
                     (F.col("lat_first") + r * F.col("lat_step")).alias("lat"),
                     (F.col("lon_first") + c * F.col("lon_step")).alias("lon"), value.alias("value"))
 
 
+def flatten(slabs: DataFrame, keep_broken_prefix: bool = True) -> DataFrame:
+    """One row per (slab_id, k) with grid indices, centre and decoded value."""
+    return _elements(slabs, keep_broken_prefix).drop("file_name")
+
+
 def quarantine(slabs: DataFrame) -> DataFrame:
     """Broken slabs with the reason."""
     return (slabs.where(is_broken())
@@ -51,11 +52,13 @@ def decode(slabs: DataFrame) -> DataFrame:
     """Good slabs decoded to one row per (variable, time, cell): ``file_name, value``.
 
     Repeated slabs (same file, variable, hour, tile and array) count once; two
-    good slabs giving one cell different values fail the job.
+    good slabs giving one cell different values fail the job. Repeats collapse
+    in the per-cell aggregate itself (combined map-side), so the packed arrays
+    are never shuffled: the only shuffle carries decoded cell values keyed by
+    (variable, hour, cell).
     """
-    good = slabs.where(~is_broken()).dropDuplicates([*SLAB_KEY, "packed"])
-    cells = flatten(good.withColumnRenamed("slab_id", "slab_id"), keep_broken_prefix=False)
-    cells = cells.join(good.select("slab_id", "file_name"), "slab_id")
+    good = slabs.where(~is_broken())
+    cells = _elements(good, keep_broken_prefix=False)
     keyed = cells.select("variable", "time", F.round("lat", CELL_DECIMALS).alias("lat"),
                          F.round("lon", CELL_DECIMALS).alias("lon"), "file_name", "value")
     out = keyed.groupBy("variable", "time", "lat", "lon").agg(
