@@ -67,3 +67,17 @@ def test_unknown_code_gives_null(spark):
     df = spark.createDataFrame([(500000.0, 0.0, 32701), (1.0, 2.0, 4326)], "x double, y double, epsg int")
     lon, lat = to_lonlat("x", "y", "epsg")
     assert [tuple(r) for r in df.select(lon, lat).collect()] == [(None, None), (1.0, 2.0)]
+
+
+def test_small_tables_broadcast_only_under_bounds(spark):
+    from basingrid.operators import sizing
+
+    df = spark.range(1000).selectExpr("id", "repeat('x', 100) AS pad")
+    hinted = sizing.small(df)
+    too_many = sizing.small(df, max_rows=10)
+    too_big = sizing.small(df, max_bytes=1000)
+    plan = lambda d: d.join(spark.range(5), "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in plan(hinted).lower()
+    assert "broadcast" not in plan(too_many).lower()
+    assert "broadcast" not in plan(too_big).lower()
+    assert sizing.stored_bytes(hinted) > 1000
