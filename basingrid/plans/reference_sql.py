@@ -141,6 +141,16 @@ GROUP BY m.aoi_id""",
 FROM rect_kept r JOIN steps s ON s.lat = r.lat AND s.lon = r.lon AND s.variable = 'precipitation'
 CROSS JOIN meta LEFT JOIN pix ON pix.px = floor((r.lon - meta.x0) / meta.dx)::BIGINT
                              AND pix.py = floor((r.lat - meta.y0) / meta.dy)::BIGINT""",
+    "watershed_stations": """SELECT k.aoi_id, k.id, 'station' || k.id AS name, k.lat, k.lon,
+       coalesce(CASE WHEN pix.raw < -30000 THEN NULL ELSE pix.raw END, -99.0) AS elev,
+       'station' || k.id || '_pcp.txt' AS pcp, k.in_aoi, st.start_date, coalesce(st.n_steps, 0) AS n_steps
+FROM (SELECT aoi_id, row_number() OVER (PARTITION BY aoi_id ORDER BY lat, lon)::INTEGER AS id, lat, lon, in_aoi
+      FROM rect_kept) k
+CROSS JOIN meta
+LEFT JOIN pix ON pix.px = floor((k.lon - meta.x0) / meta.dx)::BIGINT
+             AND pix.py = floor((k.lat - meta.y0) / meta.dy)::BIGINT
+LEFT JOIN (SELECT lat, lon, min(time)::DATE AS start_date, count(*) AS n_steps
+           FROM steps WHERE variable = 'precipitation' GROUP BY lat, lon) st USING (lat, lon)""",
 }
 
 
