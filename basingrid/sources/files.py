@@ -22,9 +22,26 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 FORMAT = "basingrid_named_text"
 
 
-def _filesystem(path: str):
+#: Hadoop's names of the S3 scheme that PyArrow knows as s3.
+_S3_SCHEMES = ("s3a://", "s3n://")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme; a plain path belongs to Spark's default file system."""
+    if "://" in path:
+        return path
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and "://" not in uri else uri
+
+
+def filesystem(path: str):
+    """PyArrow's file system for a qualified path, and the path within it."""
     from pyarrow import fs
 
+    for scheme in _S3_SCHEMES:
+        if path.startswith(scheme):
+            path = f"s3://{path[len(scheme):]}"
     if "://" in path:
         return fs.FileSystem.from_uri(path)
     return fs.LocalFileSystem(), path
@@ -40,8 +57,8 @@ class _NamedTextWriter(DataSourceArrowWriter):
         self.path = path.rstrip("/")
 
     def write(self, iterator: Iterator) -> WriterCommitMessage:
-        filesystem, root = _filesystem(self.path)
-        filesystem.create_dir(root, recursive=True)
+        store, root = filesystem(self.path)
+        store.create_dir(root, recursive=True)
         token = uuid.uuid4().hex
         written: list[str] = []
         current, stream, tmp = None, None, None
@@ -49,7 +66,7 @@ class _NamedTextWriter(DataSourceArrowWriter):
         def finish() -> None:
             if stream is not None:
                 stream.close()
-                filesystem.move(tmp, f"{root}/{current}")
+                store.move(tmp, f"{root}/{current}")
                 written.append(current)
 
         try:
@@ -65,23 +82,23 @@ class _NamedTextWriter(DataSourceArrowWriter):
                         finish()
                         current = name
                         parent, _, base = f"{root}/{name}".rpartition("/")
-                        filesystem.create_dir(parent, recursive=True)
+                        store.create_dir(parent, recursive=True)
                         tmp = f"{parent}/.{base}.{token}.tmp"
-                        stream = filesystem.open_output_stream(tmp)
+                        stream = store.open_output_stream(tmp)
                     stream.write(("\n".join(lines[start:i]) + "\n").encode("utf-8"))
                     start = i
             finish()
         except BaseException:
             if stream is not None and not stream.closed:
                 stream.close()
-                filesystem.delete_file(tmp)
+                store.delete_file(tmp)
             raise
         return _Written(written)
 
     def commit(self, messages: list[WriterCommitMessage]) -> None:
-        filesystem, root = _filesystem(self.path)
-        filesystem.create_dir(root, recursive=True)
-        with filesystem.open_output_stream(f"{root}/_SUCCESS"):
+        store, root = filesystem(self.path)
+        store.create_dir(root, recursive=True)
+        with store.open_output_stream(f"{root}/_SUCCESS"):
             pass
 
 
@@ -109,6 +126,7 @@ def register(spark: SparkSession) -> None:
 def write_named_files(lines: DataFrame, folder: str, file: str = "file", seq: str = "seq") -> str:
     """Write each file's lines in ``seq`` order as ``<folder>/<file>``; return the folder."""
     register(lines.sparkSession)
+    folder = qualified(lines.sparkSession, folder)
     ordered = (lines.select(F.col(file).alias("file"), F.col(seq).alias("seq"), "line")
                     .repartition("file").sortWithinPartitions("file", "seq")
                     .select("file", "line"))
