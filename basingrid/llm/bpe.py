@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-MOST_STATES = 200_000
-MOST_PIECES = 400_000
+MOST_STATES = 400_000
+MOST_PIECES = 300_000
 
 LETTER, NUMBER, OTHER, SPACE = range(4)
 #: The code points with the Unicode property White_Space.
@@ -45,6 +45,7 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.tokens = {token: (token, rank.to_bytes(4, "little")) for token, rank in ranks.items()}
         self.open = {token[:end] for token in ranks for end in range(1, len(token))}
         self.parts: dict[bytes, tuple[bytes, bytes]] = {}
         self.forget()
@@ -52,15 +53,15 @@ class Transducer:
     def forget(self) -> None:
         self.numbers: dict[tuple, int] = {}
         self.states: list[tuple] = []
-        self.moves: list[dict[int, tuple[int, bytes, bool]]] = []
-        self.number(((b"", b""),))
+        self.moves: dict[int, tuple[int, bytes, bool]] = {}
+        self.number((b"", (b"",)))
 
     def number(self, state: tuple) -> int:
+        """The state's key in ``moves``, to which the next byte is added."""
         found = self.numbers.get(state)
         if found is None:
-            found = self.numbers[state] = len(self.states)
+            found = self.numbers[state] = len(self.states) << 8
             self.states.append(state)
-            self.moves.append({})
         return found
 
     def halves(self, token: bytes) -> tuple[bytes, bytes]:
@@ -94,40 +95,44 @@ class Transducer:
                 before, right = made_right + 1, self.halves(right)[0]
 
     def move(self, number: int, byte: int) -> tuple[int, bytes, bool]:
-        """After ``byte``: the next state, the token that ends here, and whether all tokens so far are final."""
-        grown = [(tail + bytes((byte,)), last) for tail, last in self.states[number]]
-        token = next(tail for tail, last in grown if tail in self.ranks and (not last or self.apart(last, tail)))
-        places = tuple(place for place in grown if place[0] in self.open) + ((b"", token),)
-        result = self.moves[number][byte] = self.number(places), token, len(places) == 1
+        """After ``byte``: the next state, the token that ends here, and whether all tokens so far are final.
+
+        A state is the bytes since the first open place, and for each of them the token that ends before it
+        (None where no longer token can begin).
+        """
+        read, lasts = self.states[number >> 8]
+        read += bytes((byte,))
+        tails = [(read[at:], last) for at, last in enumerate(lasts) if last is not None]
+        token = next(tail for tail, last in tails if tail in self.ranks and (not last or self.apart(last, tail)))
+        token = self.tokens[token][0]
+        lasts = [last if last is not None and read[at:] in self.open else None for at, last in enumerate(lasts)] + [token]
+        first = next(at for at, last in enumerate(lasts) if last is not None)
+        result = self.moves[number + byte] = self.number((read[first:], tuple(lasts[first:]))), token, first == len(read)
         return result
 
     def encode(self, piece: bytes) -> bytes:
         """The piece's token ids as little-endian unsigned 32-bit integers."""
-        if piece in self.ranks:
-            return packed([self.ranks[piece]])
+        if piece in self.tokens:
+            return self.tokens[piece][1]
         if len(self.states) > MOST_STATES:
             self.forget()
-        state, waiting, out = 0, [], []
+        state, waiting, out, moves = 0, [], b"", self.moves
         for byte in piece:
-            state, token, final = self.moves[state].get(byte) or self.move(state, byte)
+            state, token, final = moves.get(state + byte) or self.move(state, byte)
             waiting.append(token)
             if final:
                 out += self.settle(waiting)
                 waiting = []
-        return packed(out + self.settle(waiting))
+        return out + self.settle(waiting)
 
-    def settle(self, waiting: list[bytes]) -> list[int]:
+    def settle(self, waiting: list[bytes]) -> bytes:
         """The ids that lead to the last place, from the token that ends at each place since the last final one."""
         ids, at = [], len(waiting)
         while at > 0:
             token = waiting[at - 1]
-            ids.append(self.ranks[token])
+            ids.append(self.tokens[token][1])
             at -= len(token)
-        return ids[::-1]
-
-
-def packed(tokens) -> bytes:
-    return b"".join(token.to_bytes(4, "little") for token in tokens)
+        return b"".join(ids[::-1])
 
 
 @lru_cache(maxsize=1)
@@ -168,16 +173,21 @@ def split(text: str) -> list[str]:
 
 
 class Encoder(dict):
-    """Remembers the ids of pieces it has met; others go through the transducer."""
+    """Remembers the ids of pieces it has met; others go through the transducer.
+
+    When it is full, it starts anew but keeps its former content at hand, so common pieces stay known.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.transducer = Transducer(ranks)
+        self.transducer, self.former = Transducer(ranks), {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= MOST_PIECES:
+            self.former = dict(self)
             self.clear()
-        ids = self[piece] = self.transducer.encode(piece.encode("utf-8", "surrogatepass"))
+        ids = self.former.get(piece) or self.transducer.encode(piece.encode("utf-8", "surrogatepass"))
+        self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
