@@ -29,9 +29,9 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str = "stars"
         lowest = linked.groupBy("a").agg(F.min("b").alias("low"))
         joined = linked.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         stars = scratch.store(name, joined.union(lowest).distinct())
-        centres = stars.select(F.col("b").alias("a")).distinct()
-        several = stars.groupBy("a").count().where("count > 1")
-        if stars.join(centres, "a", "left_semi").isEmpty() and several.isEmpty():
+        centres = stars.select(F.col("b").alias("a"))
+        roles = stars.select("a", F.lit(1).alias("links")).union(centres.select("a", F.lit(0)).distinct())
+        if roles.groupBy("a").agg(F.sum("links").alias("links"), F.count("*").alias("roles")).where("links > 0 and roles > 1").isEmpty():
             scratch.drop(f"{name}-linked")
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                centres.select("a", "a"))
+                centres.distinct().select("a", "a"))

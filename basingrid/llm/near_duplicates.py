@@ -9,6 +9,10 @@
    exact similarity of the full sets. Then they leave the bucket, and links found join whole groups. More
    leaders follow, until every bucket holds one group only. So every pair in a bucket is either connected or
    has been compared, but a bucket of thousands of copies costs about one comparison a copy, not one a pair.
+4. After the first round, shingles that only one of the open documents has are counted. They bound what a document
+   can share with any other, so heavily edited copies that resemble a large group but link with none of it leave
+   at once instead of being compared with the whole group. From then on two documents are compared in the first
+   bucket they share only.
 
 With 5 rows a band and 40 bands, two documents of similarity 0.75 share a bucket with a probability of
 0.99998, more similar ones with a higher one.
@@ -21,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basingrid.llm.components import connected_components
@@ -96,13 +100,32 @@ def full_sets(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select("doc_id", F.col(text).alias("text")).mapInArrow(collect, "doc_id long, shingles array<long>")
 
 
+def similar(common: Column, sizes: Column) -> Column:
+    """Whether two sets with ``common`` members in common and ``sizes`` in sum are similar enough."""
+    return 100 * common >= SIMILARITY_PERCENT * (sizes - common)
+
+
 def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
-    both = pairs.join(right.hint("merge"), "b").join(left.hint("merge"), "a")
+    both = pairs.join(right, "b").join(left, "a")
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * common >= SIMILARITY_PERCENT * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+    return both.where(similar(common, F.size("set_a") + F.size("set_b"))).select("a", "b")
+
+
+def shared_shingles(sets: DataFrame) -> DataFrame:
+    """Per document, ``shared``: how many of its shingles any other document of ``sets`` has as well."""
+    single = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("documents"), F.min("doc_id").alias("doc_id")).where("documents = 1")
+    return sets.select("doc_id", F.size("shingles").alias("size")).join(single.groupBy("doc_id").count(), "doc_id", "left").select(
+        "doc_id", (F.col("size") - F.coalesce("count", F.lit(0))).alias("shared"))
+
+
+def still_open(members: DataFrame) -> DataFrame:
+    """The members of buckets whose documents are not all connected."""
+    parts = members.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return members.join(parts.select("bucket"), "bucket", "left_semi")
 
 
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -120,28 +143,32 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
         "doc_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
     shared = filed.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     members = scratch.store("members", filed.join(shared.select("bucket"), "bucket", "left_semi").distinct().withColumn(
-        "part", F.col("doc_id")))
+        "part", F.col("doc_id")).withColumn("shared", F.col("size")))
     sets = scratch.store("sets", full_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), text)
                          .dropDuplicates(["doc_id"]))
     parts, leaders = None, 1
     while not members.isEmpty():
         chosen = members.groupBy("bucket", F.pmod(F.xxhash64("doc_id", F.lit(leaders)), F.lit(leaders)).alias("seat")).agg(
-            F.min(F.struct("doc_id", "size", "part")).alias("leader")).select("bucket", "leader")
-        smaller, larger = F.least("size", "leader.size"), F.greatest("size", "leader.size")
+            F.min(F.struct(F.xxhash64("bucket", "doc_id").alias("turn"), *(c for c in members.columns if c != "bucket"))).alias("leader")).select("bucket", "leader")
+        common = F.least("shared", "leader.shared")
+        once = F.lit(True) if leaders == 1 else F.array_min(F.array_intersect("bands", "leader.bands")) == F.col("bucket")
         pairs = members.join(chosen, "bucket").where(
-            (F.col("part") != F.col("leader.part")) & (100 * smaller >= SIMILARITY_PERCENT * larger)).select(
+            once & (F.col("part") != F.col("leader.part")) & similar(common, F.col("size") + F.col("leader.size"))).select(
             F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
-        found = scratch.store("found", links(pairs, sets))
+        found = scratch.store("found", links(scratch.store("pairs", pairs), sets))
         joined = found if parts is None else found.union(parts.select("node", "component"))
         parts = connected_components(joined, scratch, f"parts-{leaders}")
         rest = members.join(chosen.select("bucket", "leader.doc_id"), ["bucket", "doc_id"], "left_anti").drop("part").join(
             parts.withColumnsRenamed({"node": "doc_id", "component": "part"}), "doc_id", "left").withColumn(
             "part", F.coalesce("part", "doc_id"))
-        rest = scratch.store("rest", rest)
-        open_buckets = rest.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-        members = scratch.store("members", rest.join(open_buckets.select("bucket"), "bucket", "left_semi"))
-        leaders *= 4
-    scratch.drop("sets", "members", "rest", "found")
+        rest = scratch.store("rest", still_open(rest))
+        if leaders == 1:
+            shared = shared_shingles(sets.join(rest.select("doc_id").distinct(), "doc_id", "left_semi"))
+            rest = scratch.store("bounded", rest.drop("shared").join(shared, "doc_id").where(
+                similar(F.col("shared"), F.col("size") + F.col("shared"))).join(signed.select("doc_id", "bands").dropDuplicates(["doc_id"]), "doc_id"))
+        members = scratch.store("members", still_open(rest))
+        leaders *= 16
+    scratch.drop("sets", "members", "rest", "bounded", "pairs", "found")
     if parts is not None:
         classes = classes.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     else:
