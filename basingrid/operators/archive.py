@@ -47,7 +47,7 @@ def inventory(listing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def _valid_month(m: F.Column) -> F.Column:
     """Month text as two digits when it is a whole number 1..12, else NULL."""
-    n = F.when(F.trim(m).rlike("^[0-9]+$"), F.trim(m).cast("int"))
+    n = F.when(F.trim(m).rlike("^[0-9]+$"), F.trim(m).try_cast("int"))
     return F.when((n >= 1) & (n <= 12), F.lpad(n.cast("string"), 2, "0"))
 
 

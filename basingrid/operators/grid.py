@@ -132,14 +132,6 @@ def grid_origin(grid: DataFrame) -> tuple[float, float]:
     return float(row["north"]), float(row["west"])
 
 
-def lattice_index(north: float, west: float, cell_size: float = 0.1,
-                  lat: str = "lat", lon: str = "lon") -> tuple[F.Column, F.Column]:
-    """Integer (iy, ix) of cell centres on the archive's regular lattice."""
-    iy = F.round((F.lit(north) - F.col(lat)) / F.lit(cell_size)).cast("int")
-    ix = F.round((F.col(lon) - F.lit(west)) / F.lit(cell_size)).cast("int")
-    return iy, ix
-
-
 def canonicalize(grid: DataFrame, north: float, west: float, cell_size: float = 0.1) -> DataFrame:
     """Stored lat, wrapped lon, lattice indices, NaN as NULL; one row per input row."""
     lon = wrap_longitude("lon")

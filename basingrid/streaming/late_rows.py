@@ -9,8 +9,6 @@ of earlier batches, so a replayed batch computes the same watermark.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,29 +20,27 @@ COUNTS_SCHEMA = ("file_name string, loaded_at timestamp_ntz, n_rows bigint, n_la
 
 def flag_late(spark: SparkSession, landing: str, schema, target: str, delay_days: int = 31) -> DataFrame:
     """Per (file, load): rows, late rows and the batch watermark; late rows in ``late``."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     marks, counts, late = f"{target}/marks", f"{target}/counts", f"{target}/late"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = None
         if path_exists(spark, marks):
             row = (spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
-                        .agg(F.max("max_time").alias("m")).first())
+                        .agg(F.max("max_time").cast("string").alias("m")).first())
             earlier = row["m"] if row else None
-        watermark = earlier - dt.timedelta(days=delay_days) if earlier is not None else None
-        wm = F.lit(watermark).cast("timestamp_ntz")
+        wm = F.lit(earlier).cast("timestamp_ntz") - F.make_dt_interval(F.lit(delay_days))
         flagged = batch.withColumn("watermark", wm).withColumn(
             "is_late", F.coalesce(F.col("time") < F.col("watermark"), F.lit(False)))
         flagged = flagged.withColumn("batch_id", F.lit(batch_id))
         flagged.persist()
         try:
             (flagged.where("is_late").drop("is_late")
-                    .write.mode("overwrite").partitionBy("batch_id").parquet(late))
+                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(late))
             (flagged.groupBy("batch_id", "file_name", "loaded_at", "watermark")
                     .agg(F.count("*").alias("n_rows"), F.count_if("is_late").alias("n_late"))
-                    .write.mode("overwrite").partitionBy("batch_id").parquet(counts))
+                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(counts))
             (flagged.groupBy("batch_id").agg(F.max("time").alias("max_time"))
-                    .write.mode("overwrite").partitionBy("batch_id").parquet(marks))
+                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(marks))
         finally:
             flagged.unpersist()
 
