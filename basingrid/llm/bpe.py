@@ -46,7 +46,8 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {token: (token, rank.to_bytes(4, "little")) for token, rank in ranks.items()}
-        self.open = {token[:end] for token in ranks for end in range(1, len(token))}
+        beginnings = (token[:end] for token in ranks for end in range(1, len(token)))
+        self.open = {beginning: beginning for beginning in beginnings}
         self.parts: dict[bytes, tuple[bytes, bytes]] = {}
         self.forget()
 
@@ -54,7 +55,8 @@ class Transducer:
         self.numbers: dict[tuple, int] = {}
         self.states: list[tuple] = []
         self.moves: dict[int, tuple[int, bytes, bool]] = {}
-        self.number((b"", (b"",)))
+        self.borders: dict[tuple[bytes, bytes], bool] = {}
+        self.number((b"", b""))
 
     def number(self, state: tuple) -> int:
         """The state's key in ``moves``, to which the next byte is added."""
@@ -76,7 +78,14 @@ class Transducer:
         return known
 
     def apart(self, left: bytes, right: bytes) -> bool:
-        """Whether two tokens stay apart when their bytes are encoded together.
+        """Whether two tokens stay apart when their bytes are encoded together."""
+        known = self.borders.get((left, right))
+        if known is None:
+            known = self.borders[left, right] = self.compare_merges(left, right)
+        return known
+
+    def compare_merges(self, left: bytes, right: bytes) -> bool:
+        """Whether no merge joins the two tokens.
 
         Takes back the latest merge beside the border again and again. The tokens would have joined if the
         two parts at the border make a token of a rank before the merge taken back last.
@@ -97,17 +106,18 @@ class Transducer:
     def move(self, number: int, byte: int) -> tuple[int, bytes, bool]:
         """After ``byte``: the next state, the token that ends here, and whether all tokens so far are final.
 
-        A state is the bytes since the first open place, and for each of them the token that ends before it
-        (None where no longer token can begin).
+        A state lists, for every place where a longer token may have begun, the bytes since then and the token
+        that ends there.
         """
-        read, lasts = self.states[number >> 8]
-        read += bytes((byte,))
-        tails = [(read[at:], last) for at, last in enumerate(lasts) if last is not None]
-        token = next(tail for tail, last in tails if tail in self.ranks and (not last or self.apart(last, tail)))
-        token = self.tokens[token][0]
-        lasts = [last if last is not None and read[at:] in self.open else None for at, last in enumerate(lasts)] + [token]
-        first = next(at for at, last in enumerate(lasts) if last is not None)
-        result = self.moves[number + byte] = self.number((read[first:], tuple(lasts[first:]))), token, first == len(read)
+        state, sign, ended, still = self.states[number >> 8], bytes((byte,)), None, []
+        for read, last in zip(state[::2], state[1::2]):
+            read += sign
+            if ended is None and read in self.ranks and (not last or self.apart(last, read)):
+                ended = self.tokens[read][0]
+            begun = self.open.get(read)
+            if begun is not None:
+                still += begun, last
+        result = self.moves[number + byte] = self.number((*still, b"", ended)), ended, not still
         return result
 
     def encode(self, piece: bytes) -> bytes:
@@ -139,9 +149,10 @@ class Transducer:
 def character_kinds() -> np.ndarray:
     """Letter, number, white space or other, for every code point."""
     kinds = np.full(sys.maxunicode + 1, OTHER, dtype=np.uint8)
-    first = [unicodedata.category(chr(point))[0] for point in range(sys.maxunicode + 1)]
-    kinds[np.array(first) == "L"] = LETTER
-    kinds[np.array(first) == "N"] = NUMBER
+    names = "".join(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))))
+    first = np.frombuffer(names.encode(), dtype=np.uint8)[::2]
+    kinds[first == ord("L")] = LETTER
+    kinds[first == ord("N")] = NUMBER
     kinds[WHITE_SPACE] = SPACE
     return kinds
 
@@ -235,43 +246,58 @@ _tokens: dict[int, list[bytes]] = {}
 
 
 def tokenizer(spark: SparkSession, path: str):
-    """Two column functions for the rank file at ``path``: text to packed ids, and packed ids to text.
+    """Three column functions for the rank file at ``path``: text to packed ids, packed ids to text, and text to both.
 
     Null text encodes as no tokens; null ids decode to an empty text. The driver reads the file, so that
-    executors need no copy of it.
+    executors need no copy of it. The third does the same as the first two in one Python worker; apart, each
+    takes a worker of its own, and all workers come to hold the transducer.
     """
     shared = spark.sparkContext.broadcast(read_ranks(path))
     key = hash((path, len(shared.value)))
 
-    @F.arrow_udf("binary")
     def to_ids(texts: pa.Array) -> pa.Array:
         if key not in _encoders:
             _encoders[key] = Encoder(shared.value)
         encode = _encoders[key].encode
         return pa.array((encode(text.as_py() or "") for text in texts), pa.binary())
 
-    @F.arrow_udf("string")
     def to_text(ids: pa.Array) -> pa.Array:
         if key not in _tokens:
             _tokens[key] = [token for token, _ in sorted(shared.value.items(), key=lambda x: x[1])]
         return pa.array((decode(_tokens[key], x.as_py() or b"") for x in ids), pa.string())
 
-    return to_ids, to_text
+    def to_both(texts: pa.Array) -> pa.Array:
+        ids = to_ids(texts)
+        return pa.StructArray.from_arrays([ids, to_text(ids)], ["token_ids", "decoded"])
+
+    return (F.arrow_udf(to_ids, "binary"), F.arrow_udf(to_text, "string"),
+            F.arrow_udf(to_both, "token_ids binary, decoded string"))
 
 
 def encode_documents(docs: DataFrame, ranks: str, text: str | Column = "text") -> DataFrame:
     """Add ``token_ids`` (packed little-endian unsigned 32-bit ids) and ``n_tokens`` to every row."""
-    to_ids, _ = tokenizer(docs.sparkSession, ranks)
-    encoded = docs.withColumn("token_ids", to_ids(F.col(text) if isinstance(text, str) else text))
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    to_ids, _, _ = tokenizer(docs.sparkSession, ranks)
+    return docs.withColumn("token_ids", to_ids(text)).withColumn("n_tokens", count_ids())
+
+
+def count_ids() -> Column:
+    return (F.octet_length("token_ids") / 4).cast("long")
 
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``."""
-    _, to_text = tokenizer(encoded.sparkSession, ranks)
+    _, to_text, _ = tokenizer(encoded.sparkSession, ranks)
     return encoded.withColumn("decoded", to_text("token_ids"))
 
 
+def round_trip(docs: DataFrame, ranks: str, text: str | Column = "text") -> DataFrame:
+    """Add ``token_ids``, ``n_tokens`` and ``decoded`` to every row, in one pass."""
+    _, _, to_both = tokenizer(docs.sparkSession, ranks)
+    both = docs.withColumn("round_trip", to_both(text))
+    return both.withColumns({"token_ids": F.col("round_trip.token_ids"), "decoded": F.col("round_trip.decoded")}).drop(
+        "round_trip").withColumn("n_tokens", count_ids())
+
+
 def default_ranks() -> str:
     """The multilingual rank file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
@@ -280,6 +306,6 @@ def default_ranks() -> str:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode the ids again, and give digests of both."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    done = decode_documents(encode_documents(docs, default_ranks()).drop("text"), default_ranks())
+    done = round_trip(docs, default_ranks())
     return done.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))

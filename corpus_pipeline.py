@@ -34,7 +34,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    encoded = bpe.decode_documents(bpe.encode_documents(docs, bpe.default_ranks()), bpe.default_ranks())
+    encoded = bpe.round_trip(docs, bpe.default_ranks())
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", exact.alias("decodes"))
 

@@ -28,6 +28,14 @@ def test_transducer_equals_merging():
         assert bpe.decode(tokens, ids, step=1) == text
 
 
+def test_one_pass_equals_encoding_then_decoding(spark):
+    docs = spark.createDataFrame([(1, "it's  fine"), (2, None), (3, ""), (4, "日本語 🙂"), (4, "日本語 🙂")], "doc_id long, text string")
+    ranks, columns = bpe.default_ranks(), ["doc_id", "token_ids", "n_tokens", "decoded"]
+    apart = bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks).select(columns).collect()
+    assert bpe.round_trip(docs, ranks).select(columns).collect() == apart
+    assert [row.decoded for row in apart] == ["it's  fine", "", "", "日本語 🙂", "日本語 🙂"]
+
+
 def test_utf8_stream_replaces_broken_bytes():
     stream = bpe.Utf8Stream()
     assert "".join(stream.feed(bytes([byte])) for byte in "é🙂".encode() + b"\xff\xe2\x82") + stream.finish() == "é🙂��"
