@@ -5,14 +5,13 @@
    ranks for all k stand side by side, so a shingle costs one lookup for the whole signature.
 2. Documents with equal shingle sets are one class from here on. Classes that agree in a band of
    coordinates share a bucket.
-3. In each bucket a few leaders are compared with all members that are not yet connected to them, by the
-   exact similarity of the full sets. Then they leave the bucket, and links found join whole groups. More
-   leaders follow, until every bucket holds one group only. So every pair in a bucket is either connected or
-   has been compared, but a bucket of thousands of copies costs about one comparison a copy, not one a pair.
-4. After the first round, shingles that only one of the open documents has are counted. They bound what a document
-   can share with any other, so heavily edited copies that resemble a large group but link with none of it leave
-   at once instead of being compared with the whole group. From then on two documents are compared in the first
-   bucket they share only.
+3. In each bucket one leader is compared with all other members, by the exact similarity of the full sets, and
+   links join whole groups. Buckets of a group of copies have different leaders, so nearly all of it is joined here,
+   at one comparison a copy and bucket.
+4. Where a bucket still holds several groups, all members outside its largest group are compared with all members,
+   in blocks, first by bit maps of their sets: each bit in which these differ stands for at least one shingle that only
+   one document has. This bounds the similarity from above, and only pairs within the bound have their full sets
+   compared. So every pair in a bucket is either connected or has been compared.
 
 With 5 rows a band and 40 bands, two documents of similarity 0.75 share a bucket with a probability of
 0.99998, more similar ones with a higher one.
@@ -35,6 +34,8 @@ from basingrid.llm.words import mix, shingle_sets, slices
 ROWS, BANDS = 5, 40
 PLACES_LOG2 = 20
 SIMILARITY_PERCENT = 75
+MARK_WORDS = 32
+BLOCK_ROWS = 256
 
 
 @lru_cache(maxsize=1)
@@ -88,19 +89,28 @@ def signatures(docs: DataFrame, text: str = "text") -> DataFrame:
         sign, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
+def marks(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A bit map of each set, as MARK_WORDS 64-bit integers: bit ``shingle % (64 * MARK_WORDS)`` is set for each shingle."""
+    bits = np.zeros((len(offsets) - 1, 64 * MARK_WORDS), dtype=bool)
+    bits[np.repeat(np.arange(len(bits)), np.diff(offsets)), shingles % np.uint64(64 * MARK_WORDS)] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
 def full_sets(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Per document, its whole set of shingle hashes."""
+    """Per document, its whole set of shingle hashes and the set's bit map."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(*part) for part in slices(whole.column("text"))):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), _lists(*shingle_sets(batch.column("text")))], ["doc_id", "shingles"])
+                sets = shingle_sets(batch.column("text"))
+                maps = _lists(marks(*sets).ravel(), np.arange(len(batch) + 1) * MARK_WORDS)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(*sets), maps], ["doc_id", "shingles", "marks"])
 
-    return docs.select("doc_id", F.col(text).alias("text")).mapInArrow(collect, "doc_id long, shingles array<long>")
+    return docs.select("doc_id", F.col(text).alias("text")).mapInArrow(
+        collect, "doc_id long, shingles array<long>, marks array<long>")
 
 
-def similar(common: Column, sizes: Column) -> Column:
+def similar(common, sizes):
     """Whether two sets with ``common`` members in common and ``sizes`` in sum are similar enough."""
     return 100 * common >= SIMILARITY_PERCENT * (sizes - common)
 
@@ -114,18 +124,38 @@ def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(similar(common, F.size("set_a") + F.size("set_b"))).select("a", "b")
 
 
-def shared_shingles(sets: DataFrame) -> DataFrame:
-    """Per document, ``shared``: how many of its shingles any other document of ``sets`` has as well."""
-    single = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
-        F.count("*").alias("documents"), F.min("doc_id").alias("doc_id")).where("documents = 1")
-    return sets.select("doc_id", F.size("shingles").alias("size")).join(single.groupBy("doc_id").count(), "doc_id", "left").select(
-        "doc_id", (F.col("size") - F.coalesce("count", F.lit(0))).alias("shared"))
-
-
-def still_open(members: DataFrame) -> DataFrame:
-    """The members of buckets whose documents are not all connected."""
-    parts = members.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    return members.join(parts.select("bucket"), "bucket", "left_semi")
+def open_buckets(members: DataFrame) -> DataFrame:
+    """The buckets whose documents are not all connected, with their ``rows``, the largest group (``main``) and its rows (``most``)."""
+    groups = members.groupBy("bucket", "part").agg(F.count("*").alias("rows"))
+    return groups.groupBy("bucket").agg(F.sum("rows").alias("rows"), F.max(F.struct("rows", "part")).alias("main")).select(
+        "bucket", "rows", "main.part", F.col("main.rows").alias("most")).where("most < rows").withColumnRenamed("part", "main")
+
+
+def pairs_in_bound(block: pa.Table) -> pa.Table:
+    """Pairs of an outer row and any row of another part whose bit maps allow that they are similar enough."""
+    ids, parts, sizes, outer = (block.column(name).to_numpy() for name in ("doc_id", "part", "size", "outer"))
+    maps = block.column("marks").combine_chunks().flatten().to_numpy().reshape(len(ids), MARK_WORDS)
+    bits = np.unpackbits(maps.view(np.uint8), axis=1).astype(np.float32)
+    left, right, filled = np.flatnonzero(outer), np.flatnonzero(~outer), bits.sum(axis=1)
+    differing = filled[left, None] + filled[right] - 2 * bits[left] @ bits[right].T
+    both = sizes[left, None] + sizes[right]
+    a, b = np.nonzero(similar((both - differing) / 2, both) & (parts[left, None] != parts[right]))
+    ends = ids[left[a]], ids[right[b]]
+    return pa.table({"a": np.minimum(*ends), "b": np.maximum(*ends)})
+
+
+def remaining_pairs(members: DataFrame, buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) in open buckets that are not connected yet and may be similar enough."""
+    rows = members.join(buckets, "bucket").join(sets.select("doc_id", "marks"), "doc_id")
+    outer_blocks, blocks = (F.ceil(count / BLOCK_ROWS) for count in (F.col("rows") - F.col("most"), F.col("rows")))
+    columns = ["bucket", "doc_id", "part", "size", "marks"]
+    outer = rows.where("part <> main").select(
+        *columns, F.lit(True).alias("outer"), F.pmod(F.xxhash64("doc_id"), outer_blocks).alias("i"),
+        F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("j"))
+    every = rows.select(
+        *columns, F.lit(False).alias("outer"), F.explode(F.sequence(F.lit(0).cast("long"), outer_blocks - 1)).alias("i"),
+        F.pmod(F.xxhash64("doc_id"), blocks).alias("j"))
+    return outer.union(every).groupBy("bucket", "i", "j").applyInArrow(pairs_in_bound, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -142,37 +172,22 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     filed = signed.join(classes.select("doc_id"), "doc_id", "left_semi").select(
         "doc_id", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
     shared = filed.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    members = scratch.store("members", filed.join(shared.select("bucket"), "bucket", "left_semi").distinct().withColumn(
-        "part", F.col("doc_id")).withColumn("shared", F.col("size")))
+    members = scratch.store("members", filed.join(shared.select("bucket"), "bucket", "left_semi").distinct())
     sets = scratch.store("sets", full_sets(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), text)
                          .dropDuplicates(["doc_id"]))
-    parts, leaders = None, 1
-    while not members.isEmpty():
-        chosen = members.groupBy("bucket", F.pmod(F.xxhash64("doc_id", F.lit(leaders)), F.lit(leaders)).alias("seat")).agg(
-            F.min(F.struct(F.xxhash64("bucket", "doc_id").alias("turn"), *(c for c in members.columns if c != "bucket"))).alias("leader")).select("bucket", "leader")
-        common = F.least("shared", "leader.shared")
-        once = F.lit(True) if leaders == 1 else F.array_min(F.array_intersect("bands", "leader.bands")) == F.col("bucket")
-        pairs = members.join(chosen, "bucket").where(
-            once & (F.col("part") != F.col("leader.part")) & similar(common, F.col("size") + F.col("leader.size"))).select(
-            F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
-        found = scratch.store("found", links(scratch.store("pairs", pairs), sets))
-        joined = found if parts is None else found.union(parts.select("node", "component"))
-        parts = connected_components(joined, scratch, f"parts-{leaders}")
-        rest = members.join(chosen.select("bucket", "leader.doc_id"), ["bucket", "doc_id"], "left_anti").drop("part").join(
-            parts.withColumnsRenamed({"node": "doc_id", "component": "part"}), "doc_id", "left").withColumn(
-            "part", F.coalesce("part", "doc_id"))
-        rest = scratch.store("rest", still_open(rest))
-        if leaders == 1:
-            shared = shared_shingles(sets.join(rest.select("doc_id").distinct(), "doc_id", "left_semi"))
-            rest = scratch.store("bounded", rest.drop("shared").join(shared, "doc_id").where(
-                similar(F.col("shared"), F.col("size") + F.col("shared"))).join(signed.select("doc_id", "bands").dropDuplicates(["doc_id"]), "doc_id"))
-        members = scratch.store("members", still_open(rest))
-        leaders *= 16
-    scratch.drop("sets", "members", "rest", "bounded", "pairs", "found")
-    if parts is not None:
-        classes = classes.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    else:
-        classes = classes.withColumn("component", F.col("doc_id"))
+    leaders = members.groupBy("bucket").agg(
+        F.min(F.struct(F.xxhash64("bucket", "doc_id").alias("turn"), "doc_id", "size")).alias("leader"))
+    led = members.join(leaders, "bucket").where(
+        (F.col("doc_id") != F.col("leader.doc_id")) & similar(F.least("size", "leader.size"), F.col("size") + F.col("leader.size")))
+    pairs = led.select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
+    found = links(scratch.store("pairs", pairs), sets)
+    parts = connected_components(found, scratch, "groups").withColumnsRenamed({"node": "doc_id", "component": "part"})
+    members = scratch.store("grouped", members.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id")))
+    pairs = scratch.store("pairs", remaining_pairs(members, open_buckets(members), sets))
+    found = links(pairs, sets).union(parts)
+    parts = connected_components(found, scratch).withColumnRenamed("node", "doc_id")
+    scratch.drop("sets", "members", "grouped", "pairs", "groups")
+    classes = classes.join(parts, "doc_id", "left")
     classes = classes.select("set_key", F.coalesce("component", "doc_id").alias("component"))
     result = signed.drop("bands").join(classes.hint("merge"), "set_key", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
