@@ -1,4 +1,4 @@
-"""Projected coordinates to longitude/latitude degrees, as column expressions.
+"""Projected coordinates to longitude/latitude degrees and back, as column expressions.
 
 Supported codes: EPSG:4326 (degrees, unchanged), EPSG:3857 (spherical web
 mercator) and EPSG:326zz (WGS84 UTM, northern zones). The UTM inverse uses
@@ -21,6 +21,7 @@ WGS84_A = 6378137.0
 WGS84_F = 1.0 / 298.257223563
 UTM_K0 = 0.9996
 UTM_FALSE_EASTING = 500000.0
+UTM_SOUTH_FALSE_NORTHING = 10000000.0
 
 _N = WGS84_F / (2.0 - WGS84_F)
 _N2, _N3, _N4, _N5, _N6 = (_N ** k for k in range(2, 7))
@@ -45,7 +46,7 @@ _DELTA = (
     4174 * _N5 / 315 - 144838 * _N6 / 6237,
     601676 * _N6 / 22275,
 )
-# Karney (2011) eq. 35: alpha_j, for the forward mapping (used to round-trip).
+# Karney (2011) eq. 35: alpha_j, for the forward mapping.
 _ALPHA = (
     _N / 2 - 2 * _N2 / 3 + 5 * _N3 / 16 + 41 * _N4 / 180 - 127 * _N5 / 288 + 7891 * _N6 / 37800,
     13 * _N2 / 48 - 3 * _N3 / 5 + 557 * _N4 / 1440 + 281 * _N5 / 630 - 1983433 * _N6 / 1935360,
@@ -92,7 +93,7 @@ def utm_north_to_lonlat(x: Column, y: Column, zone: Column) -> tuple[Column, Col
 
 
 def lonlat_to_utm_north(lon: Column, lat: Column, zone: Column) -> tuple[Column, Column]:
-    """Forward WGS84 UTM (north); the inverse's round-trip partner."""
+    """Forward WGS84 UTM (north), for points within 80 degrees of the zone's central meridian."""
     phi = F.radians(lat)
     dlam = F.radians(lon - (zone.cast("double") * 6.0 - 183.0))
     tau = F.tan(phi)
@@ -108,6 +109,30 @@ def lonlat_to_utm_north(lon: Column, lat: Column, zone: Column) -> tuple[Column,
     return UTM_FALSE_EASTING + UTM_K0 * _A * eta, UTM_K0 * _A * xi
 
 
+def from_lonlat(lon: Column, lat: Column, epsg: str | Column) -> tuple[Column, Column]:
+    """(x, y) in ``epsg`` for a point in degrees; UTM may be north or south (EPSG:327zz).
+
+    NULL for other codes and for points that the projection cannot place: the poles in web mercator, and
+    points over 80 degrees from the central meridian in UTM.
+    """
+    code = as_col(epsg)
+    south = (code >= 32701) & (code <= 32760)
+    placed = (is_utm_north(code) | south) & (F.cos(F.radians(lon - (code % 100 * 6.0 - 183.0))) > math.cos(math.radians(80)))
+    east, north = lonlat_to_utm_north(lon, lat, code % 100)
+    mercator = (code == 3857) & (F.abs(lat) < 90)
+    x = F.when(code == 4326, lon).when(mercator, WEB_MERCATOR_RADIUS * F.radians(lon)).when(placed, east)
+    y = (F.when(code == 4326, lat)
+          .when(mercator, WEB_MERCATOR_RADIUS * F.asinh(F.tan(F.radians(lat))))
+          .when(placed, north + F.when(south, UTM_SOUTH_FALSE_NORTHING).otherwise(0.0)))
+    return x, y
+
+
+def has_forward(epsg: str | Column) -> Column:
+    """Whether :func:`from_lonlat` knows ``epsg``."""
+    code = as_col(epsg)
+    return F.coalesce(is_supported(code) | ((code >= 32701) & (code <= 32760)), F.lit(False))
+
+
 def to_lonlat(x: str | Column, y: str | Column, epsg: str | Column) -> tuple[Column, Column]:
     """(lon, lat) in degrees for a vertex in ``epsg``; NULL for other codes."""
     xc, yc, code = as_col(x).cast("double"), as_col(y).cast("double"), as_col(epsg)

@@ -63,6 +63,18 @@ def unique_steps(grid: DataFrame, variable: str | None = None,
                 .select(*keys, "lat", "lon", F.explode_outer("_values").alias("value")))
 
 
+def single_values(rows: DataFrame) -> DataFrame:
+    """One row per (variable, time, lat, lon) of rows that carry cell keys (see :func:`cell_rows`).
+
+    A present value wins over missing ones; two different present values fail the job.
+    """
+    keys = ["variable", "time", "lat", "lon"]
+    ends = rows.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    message = F.concat_ws(" ", F.lit("conflicting values at"), *(F.col(k).cast("string") for k in keys))
+    return ends.select(*keys, F.when(F.col("lo") != F.col("hi"), F.raise_error(message).cast("double"))
+                              .otherwise(F.col("hi")).alias("value"))
+
+
 def require_variable(grid: DataFrame, variable: str) -> None:
     """Raise ``KeyError`` unless some row carries ``variable``."""
     if not of_variable(grid, variable).select("variable").limit(1).collect():

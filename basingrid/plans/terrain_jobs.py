@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basingrid.functions.cells import cell_lat, cell_lon
-from basingrid.operators import elevation, grid, sizing
+from basingrid.functions.projection import has_forward
+from basingrid.operators import elevation, grid, points, sizing
 from basingrid.session import run_dir
 from basingrid.sources.tables import read_table
 
@@ -65,3 +66,17 @@ def grid_with_elevation(spark: SparkSession, folder: str) -> DataFrame:
     cells = sizing.small(cells.select(F.col("lat").alias("_lat"), F.col("lon").alias("_lon"),
                                       F.col("raw").alias("elevation_m")), name="cell_elevation")
     return keyed.join(cells, ["_lat", "_lon"], "left").drop("_lat", "_lon")
+
+
+def terrain_sheet_elevations(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Elevation at query points from rasters that each keep their own projection, such as UTM sheets.
+
+    One row per point and sheet that covers it. Sheets in projections that are not supported give no rows;
+    they are reported in the table ``unsupported_sheets``.
+    """
+    sheets = read_table(spark, folder, "terrain_sheets")
+    out = out_dir or run_dir(spark, "terrain_sheet_elevations")
+    sheets.where(~has_forward("epsg")).drop("elevation").write.mode("overwrite").parquet(f"{out}/unsupported_sheets")
+    usable = points.usable_points(read_table(spark, folder, "query_points"))
+    found = elevation.sample_sheets(usable, sheets.where(has_forward("epsg")))
+    return found.select("sheet_id", "point_id", F.col("raw").alias("raw_m"), elevation.masked("raw").alias("elevation_m"))

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("grid_obs", "hourly_slabs", "watersheds", "dem_tiles", "dem_meta", "query_points",
-          "archive_files", "download_plans", "fetch_log")
+          "archive_files", "download_plans", "fetch_log", "terrain_sheets")
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
@@ -52,6 +52,16 @@ def rows_of(df: pd.DataFrame, columns: list[str], digits: int) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def plainly_equal(a: pd.DataFrame, b: pd.DataFrame, digits: int) -> bool:
+    """Whether both hold the same rows, decided column-wise; False also where columns hold lists or other types."""
+    try:
+        pd.testing.assert_frame_equal(*(x.round(digits).sort_values(list(a.columns), ignore_index=True) for x in (a, b)),
+                                      check_dtype=False, check_exact=True)
+        return True
+    except (AssertionError, TypeError):
+        return False
+
+
 def compare(spark_rows: pd.DataFrame, ref: pd.DataFrame, digits: int = 6) -> list[str]:
     """Differences between two results (empty when equal up to ``digits`` decimals)."""
     problems = []
@@ -59,6 +69,8 @@ def compare(spark_rows: pd.DataFrame, ref: pd.DataFrame, digits: int = 6) -> lis
     missing = [c for c in cols if c not in ref.columns]
     if missing:
         return [f"reference lacks columns {missing}"]
+    if plainly_equal(spark_rows, ref[cols], digits):
+        return []
     a, b = rows_of(spark_rows, cols, digits), rows_of(ref, cols, digits)
     if len(a) != len(b):
         problems.append(f"row count {len(a)} vs reference {len(b)}")
