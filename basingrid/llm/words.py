@@ -96,7 +96,7 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, offsets = word_hashes(column)
     rolled = np.zeros(len(words), dtype=np.uint64)
     for place, factor in enumerate(_PLACE_FACTOR):
-        rolled[:len(words) - place] += words[place:] * factor
+        rolled[:max(len(words) - place, 0)] += words[place:] * factor
     sets = []
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         count = end - start

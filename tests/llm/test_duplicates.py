@@ -57,6 +57,12 @@ def test_near_duplicates_of_odd_tables(spark):
     assert sorted((row.doc_id or 0, row.component_id, row.kept) for row in found) == [(0, None, True), (3, 3, True), (3, 3, True)]
 
 
+@pytest.mark.parametrize("text", ["one", "one two", "one two three", "one two three four"])
+def test_near_duplicates_of_a_single_short_text(spark, text):
+    found = near_duplicates(spark.createDataFrame([(1, text, 1, "")], SCHEMA)).collect()
+    assert [(row.doc_id, row.n_shingles, row.component_id, row.kept) for row in found] == [(1, 1, 1, True)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(70, 71), (80, 80), (None, 3)], "a long, b long")
     found = {row.node: row.component for row in connected_components(edges, Scratch(spark, "test")).distinct().collect()}
