@@ -284,6 +284,12 @@ def count_ids() -> Column:
     return (F.octet_length("token_ids") / 4).cast("long")
 
 
+def token_counter(spark: SparkSession, ranks: str):
+    """A column function that gives the number of a text's tokens."""
+    to_ids, _, _ = tokenizer(spark, ranks)
+    return lambda text: (F.octet_length(to_ids(text)) / 4).cast("long")
+
+
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``."""
     _, to_text, _ = tokenizer(encoded.sparkSession, ranks)

@@ -1,8 +1,9 @@
 """Chat conversations as training windows with a token budget.
 
-Prefix sums of the turns' tokens choose the windows: a turn belongs to the window in whose range it starts, so
-windows begin and end between turns. Each window opens with the conversation's system turn and repeats the
-turns just before it as context. The loss mask covers every assistant text once: repeated turns are masked.
+Each window opens with the conversation's system turn and repeats the turns just before it as context, then
+takes new turns as long as all of them fit the budget together. Turns are never cut. The loss mask covers every
+assistant text once: repeated turns are masked. Prefix sums of the turns' tokens divide long conversations into
+sections, whose windows are filled apart from each other.
 
 A turn is written as ``<|im_start|>role<|im_sep|>text<|im_end|>``. Control strings of this and other
 templates inside a role or text are broken up by a word joiner after their first sign; reading takes it out again.
@@ -12,19 +13,23 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basingrid.llm.scratch import Scratch
+
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 JOINER = "\u2060"
 #: What follows the first sign of a control string: <|, <s>, </s>, [INST], [/INST], <<SYS>> and <</SYS>>.
 CONTROL = r"(?=\||/?s>|/?INST\]|</?SYS>>)"
 WINDOW_TOKENS, HISTORY_TOKENS = 1024, 256
-TURN_TOKENS = 4
+TURN_TOKENS = 3
 BLOCK_TURNS = 1000
+SECTION_WINDOWS = 256
 
 
 def escape(text: Column) -> Column:
@@ -35,19 +40,21 @@ def unescape(text: str) -> str:
     return re.sub(rf"([<\[]){JOINER}({JOINER}*){CONTROL}", r"\1\2", text)
 
 
-def token_count(text: Column) -> Column:
-    """Words and single signs; a stand-in for a tokenizer's count."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"))
+def most_tokens(text: Column) -> Column:
+    """The UTF-8 bytes of a text: no byte-level tokenizer makes more tokens."""
+    return F.octet_length(text)
 
 
-def placed_turns(conversations: DataFrame, tokens=token_count) -> DataFrame:
-    """Turns with the number of tokens before them in their conversation (``start``).
+def placed_turns(conversations: DataFrame, tokens=most_tokens) -> DataFrame:
+    """Turns with their tokens as written and the number of tokens before them in their conversation (``start``).
 
     Sums are taken in blocks of turn numbers first, so a conversation of any length is spread over tasks.
     """
     turns = conversations.select("conv_id", F.coalesce("turn", F.lit(-1)).alias("turn"),
                                  *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
-    turns = turns.withColumns({"block": F.floor(F.col("turn") / BLOCK_TURNS), "tokens": (tokens(F.col("text")) + TURN_TOKENS).cast("long")})
+    written = tokens(escape(F.col("role"))) + tokens(escape(F.col("text"))) + TURN_TOKENS
+    turns = turns.withColumns({"block": F.floor(F.col("turn") / BLOCK_TURNS), "tokens": written.cast("long")})
+    turns = Scratch(conversations.sparkSession, "chat-windows").store("turns", turns)
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     blocks = turns.groupBy("conv_id", "block").agg(F.sum("tokens").alias("tokens")).select(
         "conv_id", "block", F.coalesce(F.sum("tokens").over(earlier.partitionBy("conv_id").orderBy("block")), F.lit(0)).alias("before"))
@@ -56,25 +63,68 @@ def placed_turns(conversations: DataFrame, tokens=token_count) -> DataFrame:
     return turns.join(blocks, ["conv_id", "block"]).withColumn("start", F.col("before") + F.col("inside")).drop("block", "before", "inside")
 
 
-def chat_windows(conversations: DataFrame, window: int = WINDOW_TOKENS, history: int = HISTORY_TOKENS, tokens=token_count) -> DataFrame:
+def fill_windows(turns: DataFrame, window: int, history: int) -> DataFrame:
+    """Columns conv_id, window and turns (role, text, repeated), from sections of turns in order.
+
+    Only the window being filled and the turns it may repeat are held in memory.
+    """
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        section, current, schema = None, None, None
+        for batch in batches:
+            schema = schema or pa.schema([batch.schema.field("conv_id"), ("window", pa.int64()), ("turns", pa.list_(pa.struct(
+                [("role", pa.string()), ("text", pa.string()), ("repeated", pa.bool_())])))])
+            done = []
+            for turn in batch.to_pylist():
+                if section != (turn["conv_id"], turn["section"]):
+                    done += [current] if current else []
+                    section, current, system, recent, held = (turn["conv_id"], turn["section"]), None, [], deque(), 0
+                if turn["fresh"] and (current is None or turn["tokens"] > room):
+                    done += [current] if current else []
+                    room, context = window - sum(x["tokens"] for x in system), []
+                    for earlier in reversed(recent):
+                        if sum(x["tokens"] for x in context) + earlier["tokens"] > min(history, room - turn["tokens"]):
+                            break
+                        context.append(earlier)
+                    room -= sum(x["tokens"] for x in context)
+                    current = {"conv_id": turn["conv_id"], "window": turn["start"],
+                               "turns": [x | {"repeated": True} for x in system + context[::-1]]}
+                if turn["fresh"]:
+                    current["turns"].append(turn | {"repeated": False})
+                    room -= turn["tokens"]
+                if turn["start"] == 0 and turn["role"] == "system":
+                    system = [turn]
+                    continue
+                recent.append(turn)
+                held += turn["tokens"]
+                while held > history:
+                    held -= recent.popleft()["tokens"]
+            yield pa.RecordBatch.from_pylist(done, schema)
+        if current:
+            yield pa.RecordBatch.from_pylist([current], schema)
+
+    ordered = turns.repartition("conv_id", "section").sortWithinPartitions("conv_id", "section", "start")
+    return ordered.mapInArrow(fill, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, window long, "
+                                    "turns array<struct<role:string,text:string,repeated:boolean>>")
+
+
+def chat_windows(conversations: DataFrame, window: int = WINDOW_TOKENS, history: int = HISTORY_TOKENS, tokens=most_tokens) -> DataFrame:
     """Columns conv_id, window, text, n_repeated and loss (character ranges of ``text`` under the loss mask).
 
-    New turns of a window start within ``window`` tokens; turns are never cut, so the last one may reach beyond.
-    Repeated turns start within ``history`` tokens before that range and are no longer than that. Rows are
-    taken by turn, then role and text; null turns come first, null roles and texts are empty, repeated rows are
-    turns of their own.
+    ``window`` is the number of tokens before a window's first new turn. System turn, repeated turns (at most
+    ``history`` tokens) and new turns have at most ``window`` tokens together; only a window with a single new turn, too
+    long beside the system turn, has more. ``tokens`` counts a text column's tokens; the default never counts too few.
+    Rows are taken by turn, then role and text; null turns come first, null roles and texts are empty, repeated
+    rows are turns of their own.
     """
-    turns = placed_turns(conversations, tokens)
-    own = F.floor(F.col("start") / window)
-    again = F.when((F.col("start") >= (own + 1) * window - history) & (F.col("tokens") <= history) & (F.col("start") > 0), own + 1)
-    turns = turns.withColumn("window", F.explode(F.array_compact(F.array(own, again)))).withColumn("repeated", F.col("window") > own)
-    system = turns.where("start = 0 and role = 'system'").select("conv_id", F.col("text").alias("system"))
-    grouped = turns.groupBy("conv_id", "window").agg(
-        F.array_sort(F.collect_list(F.struct("start", "role", "text", "repeated"))).alias("turns"),
-        F.bool_or(~F.col("repeated")).alias("fresh")).where("fresh").join(system, "conv_id", "left")
-    opening = F.when((F.col("window") > 0) & F.col("system").isNotNull(), F.array(F.struct(
-        F.lit(-1).cast("long").alias("start"), F.lit("system").alias("role"), F.col("system").alias("text"), F.lit(True).alias("repeated"))))
-    grouped = grouped.withColumn("turns", F.when(opening.isNotNull(), F.concat(opening, "turns")).otherwise(F.col("turns")))
+    span = SECTION_WINDOWS * window
+    turns = placed_turns(conversations, tokens).withColumn("own", F.floor(F.col("start") / span))
+    again = F.when((F.col("start") >= (F.col("own") + 1) * span - history) & (F.col("start") > 0), F.col("own") + 1)
+    columns = ["conv_id", "section", "start", "tokens", "role", "text", "fresh"]
+    placed = turns.withColumn("section", F.explode(F.array_compact(F.array("own", again)))).withColumn(
+        "fresh", F.col("section") == F.col("own")).select(columns)
+    later = turns.where("own > 0").select("conv_id", F.col("own").alias("section")).distinct()
+    system = turns.where("start = 0 and role = 'system'").join(later, "conv_id").withColumn("fresh", F.lit(False)).select(columns)
+    grouped = fill_windows(placed.union(system), window, history)
     parts = F.transform("turns", lambda turn: F.struct(
         F.concat(F.lit(START), escape(turn.role), F.lit(SEPARATOR)).alias("head"), escape(turn.text).alias("body"),
         ((turn.role == "assistant") & ~turn.repeated).alias("target")))

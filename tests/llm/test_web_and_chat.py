@@ -21,6 +21,20 @@ def test_windows_hold_every_turn_and_target_once(spark):
     assert {row.conv_id: row.n_turns for row in chat.conversation_digests(windows).collect()} == {1: 60, 2: 2, 3: 2}
 
 
+def test_windows_keep_the_token_budget(spark):
+    # Invented turns of 1 to 30 signs, some of them without spaces, and one turn longer than a window.
+    rows = [(1, 0, "system", "brief")] + [(1, i, ("user", "assistant")[i % 2], ("字" if i % 3 else "a ") * (i * 7 % 30 + 1)) for i in range(1, 900)]
+    rows[500] = (1, 500, "user", "long " * 60)
+    windows = chat.chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), window=150, history=60)
+    found = [(chat.read_turns(row.text, 0), row.n_repeated) for row in windows.orderBy("window").collect()]
+    assert [turn for turns, repeated in found for turn in turns[repeated:]] == [row[2:] for row in rows]
+    size = lambda turns: sum(len((role + text).encode()) + chat.TURN_TOKENS for role, text in turns)
+    assert size([row[2:] for row in rows]) > chat.SECTION_WINDOWS * 150
+    assert [turns[-1][1] for turns, _ in found if size(turns) > 150] == ["long " * 60]
+    assert all(turns[0] == ("system", "brief") and size(turns[1:repeated]) <= 60 for turns, repeated in found[1:])
+    assert sum(repeated > 1 for _, repeated in found) > len(found) / 3
+
+
 def test_archives_round_trip(spark, scratch):
     long = "ü" * 80
     rows = [(4, "http://a/", long), (2, "http://b/\r\nX: y", long), (3, None, None), (5, "http://c/", "short"), (6, "http://c/", "short")]
