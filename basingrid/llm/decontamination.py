@@ -4,11 +4,15 @@ The items are indexed, the corpus is the query. An inverted index keeps each ter
 the highest impact within each block of items. Texts are read in passages that overlap by more than the
 longest item. A passage's highest impacts bound its score for all items of a block, so most blocks are skipped;
 in the others every item is scored, and those above the threshold are retrieved. A retrieved item counts only if
-the passage also holds most word pairs of both its question and its answer. Letter case is ignored.
+the passage also holds most word pairs of both its question and its answer; a single word counts itself.
+
+Short items have too few words for that. Their question must occur word for word, with the answer, if there is
+one, near it. Letter case and punctuation are ignored. In scripts without spaces each character is a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,11 +28,19 @@ BLOCK = 8
 RETRIEVED = 0.6
 QUESTION_OVERLAP, ANSWER_OVERLAP = 0.6, 0.5
 LEAST_WORDS = 5
+NEAR_WORDS = 50
 INDEX_ITEMS = 10_000
+#: Characters of scripts written without spaces: Thai to Tibetan, Burmese, Khmer, kana and Han.
+UNSPACED = "".join(f"{chr(first)}-{chr(last)}" for first, last in [
+    (0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3041, 0x30FA), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)])
 
 
 class Index(NamedTuple):
-    """Terms, each term's highest impact in each block, and per block: thresholds, item rows, terms and impacts."""
+    """Terms, each term's highest impact in each block, and per block: thresholds, item rows, terms and impacts.
+
+    ``short`` has for each question length the sorted hashes of short questions, and ids and answers of each one's items.
+    """
 
     terms: np.ndarray
     highest: np.ndarray
@@ -36,27 +48,47 @@ class Index(NamedTuple):
     ids: list[int]
     pairs: list[tuple[np.ndarray, np.ndarray]]
     longest: int
+    short: dict[int, tuple[np.ndarray, list[list[tuple[int, np.ndarray]]]]]
+
+
+def plain_words(text: Column) -> Column:
+    """Lower-case text without punctuation, with spaces around each character of scripts that have none."""
+    return F.regexp_replace(F.lower(text), rf"([{UNSPACED}])|\p{{P}}+", " $1 ")
+
+
+def runs(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each word on."""
+    size = max(len(words) - length + 1, 0)
+    hashes = words[:size]
+    for place in range(1, length):
+        hashes = mix(hashes * np.uint64(3) + words[place:place + size])
+    return hashes
 
 
 def word_pairs(words: np.ndarray) -> np.ndarray:
-    return np.unique(mix(words[:-1] * np.uint64(3) + words[1:])) if len(words) > 1 else words
+    return np.unique(runs(words, 2)) if len(words) > 1 else words
 
 
 def build_index(ids: list[int], texts: list[str], answers: list[str | None]) -> Index:
     """Index items; an item without an answer of its own has the last third of its words as answer.
 
-    Items of fewer than LEAST_WORDS words are left out: they occur by chance.
+    Items of fewer than LEAST_WORDS words are short; two characters of a script without spaces count as one word.
     """
     questions, starts = word_hashes(pa.array(texts, pa.string()))
     replies, reply_starts = word_hashes(pa.array(answers, pa.string()))
-    items = []
+    items, short = [], {}
     for row, item in enumerate(ids):
         question, answer = questions[starts[row]:starts[row + 1]], replies[reply_starts[row]:reply_starts[row + 1]]
+        characters = len(re.findall(f"[{UNSPACED}]", f"{texts[row]} {answers[row] or ''}"))
+        if len(question) + len(answer) - characters // 2 < LEAST_WORDS:
+            question, answer = (question, answer) if len(question) else (answer, question)
+            if len(question):
+                short.setdefault(len(question), {}).setdefault(int(runs(question, len(question))[0]), []).append((item, answer))
+            continue
         if not len(answer):
             cut = len(question) - max(2, len(question) // 3)
             question, answer = question[:max(cut, 0)], question[max(cut, 0):]
-        if len(question) + len(answer) >= LEAST_WORDS:
-            items.append((item, question, answer))
+        items.append((item, question, answer))
     words = [np.concatenate(item[1:]) for item in items]
     terms, found = np.unique(np.concatenate(words), return_inverse=True) if words else (np.empty(0, np.uint64), [])
     rows = np.repeat(np.arange(len(items)), [len(x) for x in words])
@@ -78,18 +110,45 @@ def build_index(ids: list[int], texts: list[str], answers: list[str | None]) ->
         highest[own, number] = impacts.max(axis=1)
         blocks.append((RETRIEVED * whole[members], members, own, impacts))
     return Index(terms, highest, blocks, [x[0] for x in items], [(word_pairs(x[1]), word_pairs(x[2])) for x in items],
-                 int(lengths.max()) if items else 1)
+                 int(lengths.max()) if items else 1,
+                 {length: (np.array(sorted(found), dtype=np.uint64), [found[key] for key in sorted(found)]) for length, found in short.items()})
 
 
 def share(part: np.ndarray, pairs: np.ndarray) -> float:
     return float(np.isin(part, pairs).mean()) if len(part) else 1.0
 
 
+def search_short(index: Index, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, float, float, float]]:
+    """As ``search``, for the short items."""
+    rows = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    for length, (questions, items) in index.short.items():
+        hashes = runs(words, length)
+        places = np.flatnonzero(np.isin(hashes, questions))
+        places = places[places + length <= starts[rows[places] + 1]]
+        keys = rows[places] * len(questions) + np.searchsorted(questions, hashes[places])
+        order = np.argsort(keys, kind="stable")
+        found, first = np.unique(keys[order], return_index=True)
+        for key, asked in zip(found.tolist(), np.split(places[order], first[1:])):
+            row, number = divmod(key, len(questions))
+            for item, answer in items[number]:
+                if not len(answer) or is_near(asked - starts[row], length, answer, words[starts[row]:starts[row + 1]]):
+                    yield row, item, 1.0, 1.0, 1.0
+
+
+def is_near(asked: np.ndarray, length: int, answer: np.ndarray, text: np.ndarray) -> bool:
+    """Whether the answer begins at most NEAR_WORDS before a question or after its end, and not inside it."""
+    answered = np.flatnonzero(runs(text, len(answer)) == runs(answer, len(answer))[0])
+    before = np.searchsorted(answered, asked - NEAR_WORDS) < np.searchsorted(answered, asked - len(answer), side="right")
+    after = np.searchsorted(answered, asked + length) < np.searchsorted(answered, asked + length + NEAR_WORDS, side="right")
+    return bool((before | after).any())
+
+
 def search(index: Index, texts: pa.Array) -> list[tuple[int, int, float, float, float]]:
     """(row of the text, item id, share of the item's own score, question and answer overlap) of every leak."""
     words, starts = word_hashes(texts)
+    short = list(search_short(index, words, starts))
     if not index.blocks or not len(words):
-        return []
+        return short
     step = index.longest + 1
     rows = np.repeat(np.arange(len(texts)), np.diff(starts))
     parts = np.diff(starts) // step + 1
@@ -115,12 +174,13 @@ def search(index: Index, texts: pa.Array) -> list[tuple[int, int, float, float,
         for at, place, score in retrieve(term, begins[passages], begins[last], own, impacts, thresholds):
             row, item = int(document[at]), int(members[place])
             start = starts[row] + (passages[at] - first_part[row]) * step
-            pairs = word_pairs(words[start:min(start + 2 * step, starts[row + 1])])
-            overlaps = tuple(share(x, pairs) for x in index.pairs[item])
+            passage = words[start:min(start + 2 * step, starts[row + 1])]
+            held = np.concatenate([passage, word_pairs(passage)])
+            overlaps = tuple(share(x, held) for x in index.pairs[item])
             if overlaps[0] >= QUESTION_OVERLAP and overlaps[1] >= ANSWER_OVERLAP:
                 hit = (float(score / thresholds[place] * RETRIEVED), *overlaps)
                 best[row, item] = max(hit, best.get((row, item), hit))
-    return [(row, index.ids[item], *hit) for (row, item), hit in sorted(best.items())]
+    return short + [(row, index.ids[item], *hit) for (row, item), hit in sorted(best.items())]
 
 
 def retrieve(term: np.ndarray, begins: np.ndarray, ends: np.ndarray, own: np.ndarray, impacts: np.ndarray,
@@ -143,7 +203,7 @@ def indexes(items: DataFrame) -> Iterator[Index]:
     """Indexes of at most INDEX_ITEMS items each (item_id, text and, if there is one, answer)."""
     answer = F.col("answer") if "answer" in items.columns else F.lit(None).cast("string")
     ids, texts, answers = [], [], []
-    for item in items.select("item_id", F.lower(F.coalesce("text", F.lit(""))).alias("text"), F.lower(answer).alias("answer")).toLocalIterator():
+    for item in items.select("item_id", plain_words(F.coalesce("text", F.lit(""))).alias("text"), plain_words(answer).alias("answer")).toLocalIterator():
         ids.append(item.item_id)
         texts.append(item.text)
         answers.append(item.answer)
@@ -174,7 +234,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, text: str = "text") -> Da
                         [ids, pa.array(columns[0], pa.int64()), *(pa.array(x, pa.float64()) for x in columns[1:])],
                         ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
-        found = docs.select("doc_id", F.lower(F.col(text)).alias("text")).mapInArrow(
+        found = docs.select("doc_id", plain_words(F.col(text)).alias("text")).mapInArrow(
             find, "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
         result = found if result is None else result.union(found)
     if result is None:
@@ -187,7 +247,7 @@ def holds_items(spark: SparkSession, items: DataFrame, text: str = "text") -> Co
     """Whether a text holds any benchmark item; null and empty texts hold none."""
     result = F.lit(False)
     for index in indexes(items):
-        result = result | _searcher(spark, index)(F.lower(F.col(text)))
+        result = result | _searcher(spark, index)(plain_words(F.col(text)))
     return result
 
 

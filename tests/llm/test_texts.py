@@ -53,6 +53,19 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert decontamination.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    # Invented questions and answers.
+    items = [(1, "What is the capital city of France?", "Paris"), (2, "Six times seven?", "42"), (3, "水はなぜ青く見えるのか説明してください", None),
+             (4, "中国的首都", "北京"), (5, "Blue whale", None), (6, "", None)]
+    docs = [(1, "Quiz. What is the capital city of France? It is Paris."), (2, "so: six times seven? (42)"),
+            (3, "問題です。水はなぜ青く見えるのか説明してください。答えは次の頁にあります"), (4, "請問中国的首都是北京吗"), (5, "a blue whale."),
+            (11, "What is the capital city of France? No idea."), (12, "six times seven? and more"), (13, "水は冷たい"), (14, "中国的北京"), (15, "blue"), (16, "whale"), (17, "")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame(items, "item_id long, text string, answer string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, items).collect()) == [(i, i) for i in range(1, 6)]
+    assert docs.where(decontamination.holds_items(spark, items)).count() == 5
+
+
 def test_quality_on_held_out_texts(spark, data_dir):
     found = quality.quality_report(spark, f"{data_dir}/sf0.01").where("held_out").join(
         spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet"), "doc_id").collect()
