@@ -1,8 +1,9 @@
 """License statements found by ordered signature rules.
 
 Texts are read as words: runs of ASCII letters and digits or other non-ASCII characters, with A-Z
-lower-cased. Every rule needs a word that begins like "license", so a text without one is passed by. Around each
-such word a window is cut, and only those rules run on it whose keyword is in the window. A detection is
+lower-cased. Every rule has a middle word: one that begins like "license", the "under" of a short notice such as
+"released under GPLv3", or a word of a license's own text. Around each such word a window is cut, and only
+those rules run on it whose keyword is in the window, be it with a version number at its end. A detection is
 dropped if one of the same or a higher priority covers all its words; plain mentions of the three basic
 phrases always stay.
 """
@@ -16,6 +17,7 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 ANCHOR = "^(?:licen[cs]|lizen[sz])"
 REACH = 12
+GRANTED = "(?:released|distributed|available|provided|published|offered|shared)"
 
 #: Label, keyword and name (a regex over single-spaced words) of each license family.
 FAMILIES = [
@@ -47,6 +49,27 @@ FORMS = [
     (1, 0.9, "(?:released|distributed|available|provided|published) under (?:the )?(?:terms of )?(?:an? |the )?{} =licen[cs]e"),
     (2, 0.6, "{} =(?:licen[cs]es?|lizenz)"), (2, 0.6, "=(?:licence|licencia|licenza|licenca) (?:publique |pública )?{}"),
 ]
+#: Label, keyword and name of the families that a notice can name without the word "license".
+SHORT_NAMES = [family for family in FAMILIES if family[1] in {
+    "affero", "agpl", "bsd", "cc0", "cc", "creative", "noncommercial", "nc", "nd", "sa", "sharealike", "cecill", "general", "gpl", "lesser",
+    "lgpl", "mit", "unlicense", "wtfpl", "zlib"}] + [
+    ("apache", "apache", "apache(?: software)? v?(?:ersion )?[12](?: [01])?"), ("busl", "busl", "busl"), ("cddl", "cddl", "cddl"), ("epl", "epl", "epl"),
+    ("eupl", "eupl", "eupl"), ("fdl", "gfdl", "gfdl"), ("mpl", "mpl", "mplv?[12]?"), ("ofl", "ofl", "ofl"), ("sspl", "sspl", "sspl")]
+#: Label, keyword and wording of the licenses whose own text may not hold the word "license".
+BODIES = [
+    ("mit", "hereby", "permission is hereby granted free of =charge(?! to any person (?:or organization|obtaining a copy of the font) )"),
+    ("bsl", "organization", "permission is hereby granted free of =charge to any person or organization"),
+    ("ofl", "font", "permission is hereby granted free of =charge to any person obtaining a copy of the font"),
+    ("bsd", "binary", "=redistribution and use in source and binary forms"),
+    ("isc", "fee", "permission to use copy modify (?:and )?(?:or )?distribute this software for any =purpose with or without fee"),
+    ("hpnd", "documentation", "distribute this software and its documentation for any =purpose (?:and )?without fee is hereby granted"),
+    ("postgresql", "agreement", "documentation for any =purpose without fee and without a written agreement"),
+    ("zlib", "anyone", "permission is granted to anyone to use this software for any =purpose including commercial applications"),
+    ("unlicense", "free", "this is free and =unencumbered software released into the public domain"), ("beerware", "buy", "buy me a =beer in return"),
+]
+BODY_MIDDLES = ["charge", "redistribution", "purpose", "unencumbered", "beer"]
+#: Texts without any of these hold no middle word of a rule.
+HINT = rf"(?i)licen[cs]|lizen[sz]|permission|redistribution|unencumbered|\bbeer\b|{GRANTED}\W+under\b"
 #: Label, keyword and words of the phrases that always count.
 PHRASES = [("mit", "mit", "mit =license"), ("apache", "apache", "apache =license"), ("gpl", "general", "general public =license")]
 
@@ -56,6 +79,9 @@ def rules() -> list[tuple]:
     listed = [(keyword, words, label, 2, 0.6, True) for label, keyword, words in PHRASES]
     listed += [(keyword, form.replace("{}", name), label, priority, weight, False)
                for label, keyword, name in FAMILIES for priority, weight, form in FORMS]
+    notice = f"{GRANTED} =under (?:the )?(?:terms of )?(?:an? |the )?"
+    listed += [(keyword, notice + name, label, 2, 0.8, False) for label, keyword, name in SHORT_NAMES]
+    listed += [(keyword, words, label, 1, 0.9, False) for label, keyword, words in BODIES]
     return [(number, keyword, f"(?<= ){regex}(?= )", *rest) for number, (keyword, regex, *rest) in enumerate(listed)]
 
 
@@ -69,14 +95,18 @@ def detections(docs: DataFrame, text: str = "text") -> DataFrame:
         rules(), "number int, keyword string, regex string, label string, priority int, weight double, basic boolean")
     keywords = F.array(*(F.lit(keyword) for keyword in sorted({rule[1] for rule in rules()})))
     words = F.split(F.trim(F.regexp_replace(F.lower(F.col(text)), NOT_WORD, " ")), " ")
-    gated = docs.where(F.col(text).rlike("(?i)licen[cs]|lizen[sz]")).select("doc_id", words.alias("words"))
-    middles = F.filter(F.transform("words", lambda word, i: F.when(word.rlike(ANCHOR), i)), lambda i: i.isNotNull())
+    gated = docs.where(F.col(text).rlike(HINT)).select("doc_id", words.alias("words"))
+    notice = lambda word, i: (word == "under") & F.get("words", i - 1).rlike(f"^{GRANTED}$")
+    middles = F.filter(F.transform("words", lambda word, i: F.when(word.rlike(ANCHOR) | word.isin(BODY_MIDDLES) | notice(word, i), i)),
+                       lambda i: i.isNotNull())
     windows = gated.select("doc_id", "words", F.explode(middles).alias("middle")).select(
         "doc_id", F.greatest(F.col("middle") - REACH, F.lit(0)).alias("offset"), "middle", "words").select(
         "doc_id", "offset", F.slice("words", F.col("offset") + 1, F.col("middle") - F.col("offset")).alias("left"),
         F.slice("words", F.col("middle") + 1, F.lit(REACH + 1)).alias("right"))
     line = F.concat(F.lit(" "), F.array_join("left", " "), F.when(F.size("left") > 0, " ").otherwise(""), F.lit("="), F.array_join("right", " "), F.lit(" "))
-    near = windows.select("doc_id", "offset", line.alias("line"), F.explode(F.array_intersect(F.concat("left", "right"), keywords)).alias("keyword"))
+    around = F.concat("left", "right")
+    unversioned = F.transform(around, lambda word: F.regexp_replace(word, "v?[0-9]+$", ""))
+    near = windows.select("doc_id", "offset", line.alias("line"), F.explode(F.array_intersect(F.concat(around, unversioned), keywords)).alias("keyword"))
     found = near.join(F.broadcast(table), "keyword").withColumn("at", F.regexp_instr("line", F.col("regex"))).where("at > 0")
     start = F.col("offset") + _spaces(F.expr("substring(line, 1, at - 1)")) - 1
     found = found.withColumn("start", start).withColumn("stop", F.col("start") + _spaces(F.regexp_substr("line", F.col("regex"))))

@@ -88,6 +88,22 @@ def test_licenses(spark):
         7: (6, 0, None, None, "", "apache")}
 
 
+def test_licenses_without_the_word(spark):
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining\n * a copy of this software, to use, sublicense": "mit",
+        "Permission is hereby granted, free of charge": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software": "bsl",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software": "ofl",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications": "zlib",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "released under GPLv3": "gpl", "Licensed under LGPLv2.1": "lgpl", "available under the terms of the Apache 2.0": "apache",
+        "Distributed under CC BY-SA 4.0": "cc-by-sa", "free of charge for any purpose, released under pressure": "", "available under Python": ""}
+    found = licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {list(texts)[r.doc_id]: r.labels for r in found.collect()} == texts
+
+
 @pytest.mark.parametrize("copies", [0, 600])
 def test_shards_are_even_and_numbered(spark, copies):
     source = random.Random(2)
