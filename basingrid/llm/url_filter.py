@@ -2,7 +2,8 @@
 
 A rule names a host (and all its subdomains) and the beginning of a path; the longest one that fits a URL
 decides. URLs that no rule fits follow their aliases: addresses connected by redirects or canonical links,
-over any number of steps. Such a group is blocked if a rule blocks one of its addresses and no rule
+over any number of steps. An address has its query string, which often tells pages apart, but no
+fragment; rules look at host and path only. Such a group is blocked if a rule blocks one of its addresses and no rule
 explicitly allows one; otherwise its pages are allowed.
 """
 
@@ -34,6 +35,12 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def address_of(url: Column) -> Column:
+    """Host, path and query string, which identify a page; empty for URLs without ``://``."""
+    query = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]+)", 1), F.lit(""))
+    return F.concat(host(url), path(url), query)
+
+
 def linked_urls(url: Column, html: Column) -> Column:
     """The absolute URLs that a page names as its canonical address or redirects to."""
     tags = F.when(F.lower(html).rlike("canonical|refresh"), F.array(
@@ -48,7 +55,7 @@ def linked_urls(url: Column, html: Column) -> Column:
 
 def usual_address(address: Column) -> Column:
     """Where servers usually redirect an address: without ``www.`` or ``m.``, ``index.html``, ``.html`` and end slash."""
-    return F.regexp_replace(F.regexp_replace(address, r"^(?:www|m)\.", ""), r"(?:/index)?(?:\.html?)?/?$", "")
+    return F.regexp_replace(F.regexp_replace(address, r"^(?:www|m)\.", ""), r"^([^?]*?)(?:/index)?(?:\.html?)?/?(\?|$)", "$1$2")
 
 
 def rule_for(addresses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -72,18 +79,17 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], redirects: D
     spark = pages.sparkSession
     scratch = Scratch(spark, "url-filter")
     rules = spark.createDataFrame(rules, "rule_verdict string, rule_host string, rule_path string")
-    address = F.concat(host(F.col("url")), path(F.col("url")))
-    pages = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), address.alias("address"))
+    pages = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), address_of(F.col("url")).alias("address"))
     urls = pages.select("url", F.explode(linked_urls(F.col("url"), F.col("html"))).alias("to_url"))
     if redirects is not None:
         urls = urls.union(redirects.select("from_url", "to_url"))
-    ends = urls.select(*(F.concat(host(F.col(c)), path(F.col(c))).alias(n) for c, n in (("url", "a"), ("to_url", "b"))))
+    ends = urls.select(*(address_of(F.col(c)).alias(n) for c, n in (("url", "a"), ("to_url", "b"))))
     known = pages.select("address").distinct()
     links = ends.union(known.select("address", usual_address(F.col("address")))).where("a <> '' and b <> ''")
     links = scratch.store("links", links.distinct())
     groups = connected_components(links, scratch).distinct()
     addresses = known.union(groups.select("node")).distinct().where("address <> ''")
-    addresses = addresses.select("address", F.regexp_extract("address", "^[^/]*", 0).alias("host"), F.regexp_extract("address", "/.*$", 0).alias("path"))
+    addresses = addresses.select("address", F.regexp_extract("address", "^[^/?]*", 0).alias("host"), F.regexp_extract("address", "(?s)^[^/?]*([^?]*)", 1).alias("path"))
     ruled = scratch.store("ruled", rule_for(addresses, rules))
     votes = groups.join(ruled, groups.node == ruled.address).groupBy("component").agg(F.min("rule_verdict").alias("group_verdict"))
     spread = scratch.store("spread", groups.join(votes, "component").select(F.col("node").alias("address"), "group_verdict"))

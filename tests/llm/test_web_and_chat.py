@@ -60,3 +60,11 @@ def test_blocks_reach_aliases_unless_allowed(spark):
         1: ("bad.org", "/x", "bad.org/", "block"), 2: ("mirror.info", "/y", None, "block"), 3: ("far.info", "/z", None, "block"),
         4: ("good.net", "/a", "good.net/", "allow"), 5: ("other.info", "/c", None, "allow"), 6: ("", "", None, "allow"),
         7: ("", "", None, "allow"), 8: ("www.bad.org:80", "", None, "allow"), 9: ("sub.bad.org", "/x", "sub.bad.org/x", "allow")}
+
+
+def test_blocks_spare_other_pages_of_a_path(spark):
+    link = '<link href="{}" rel="canonical">'
+    rows = [(1, "http://site.info/view?id=1", link.format("http://bad.org/x?a=/")), (2, "http://site.info/view?id=2", ""),
+            (3, "http://www.site.info/view/?id=1#top", ""), (4, "http://site.info/view", ""), (5, "http://bad.org/y?id=3", "")]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [("block", "bad.org", "/")])
+    assert {r.page_id: r.verdict for r in judged.collect()} == {1: "block", 2: "allow", 3: "block", 4: "allow", 5: "block"}
