@@ -1,8 +1,9 @@
 """Quality scores by votes of the nearest labelled documents in a latent-semantic space.
 
-A document's terms are its runs of three signs, with letters, capitals and digits each as one sign, and words
-that follow themselves. Weighted term counts of a bounded sample of labelled documents give the latent space
-by singular value decomposition. The sample's vectors are broadcast; every document is projected into the
+A document's terms are its words of two letters or more, and for its shape the runs of three signs, with letters,
+capitals and digits each as one sign, and words that follow themselves. Weighted term counts of a bounded sample of
+labelled documents give a latent space of wording and one of shape by singular value decomposition; both count
+the same. The sample's vectors are broadcast; every document is projected into the
 space, its cosine with all of them is computed in blocks, and its nearest neighbours vote with their labels,
 weighted by similarity.
 """
@@ -30,11 +31,16 @@ _SIGN = np.arange(256, dtype=np.uint32)
 _SIGN[65:91], _SIGN[97:123], _SIGN[48:58], _SIGN[128:], _SIGN[[9, 10, 11, 12, 13]] = 65, 97, 48, 97, 32
 
 
+#: Columns of the shape and of the wording among a text's terms.
+PARTS = slice(0, TERMS), slice(TERMS, 2 * TERMS)
+_LETTERS = np.sort(word_hashes(pa.array([chr(sign) for sign in range(33, 127)]))[0])
+
+
 class Space(NamedTuple):
     """Term weights, axes, and the vectors and labels of the labelled sample."""
 
     weights: np.ndarray
-    axes: np.ndarray
+    axes: tuple[np.ndarray, ...]
     vectors: np.ndarray
     labels: np.ndarray
 
@@ -53,20 +59,28 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     same = np.concatenate([[0], np.cumsum(words[1:] == words[:-1])]) if len(words) else np.zeros(1, dtype=np.int64)
     ends = np.clip(starts - 1, 0, None)
     counts[:, 0] += 10 * (same[ends[1:]] - same[np.minimum(starts[:-1], len(same) - 1)]).clip(0)
-    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+    long = _LETTERS[np.searchsorted(_LETTERS, words).clip(max=len(_LETTERS) - 1)] != words
+    places = np.repeat(np.arange(len(texts)), np.diff(starts))[long] * TERMS + (words[long] % np.uint64(TERMS)).astype(np.int64)
+    wording = np.bincount(places, minlength=len(texts) * TERMS).reshape(-1, TERMS).astype(np.float32)
+    return np.hstack([np.sqrt(part / np.maximum(part.sum(axis=1, keepdims=True), 1)) for part in (counts, wording)])
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
+def project(weighted: np.ndarray, axes: tuple[np.ndarray, ...]) -> np.ndarray:
+    return unit(np.hstack([unit(unit(weighted[:, part]) @ own) for part, own in zip(PARTS, axes)]))
+
+
 def fit(counts: np.ndarray, labels: np.ndarray) -> Space:
     """The latent space of a labelled sample (at least one row)."""
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    weighted = unit(counts * weights)
-    _, axes = np.linalg.eigh(weighted.T @ weighted)
-    axes = axes[:, ::-1][:, :DIMENSIONS].astype(np.float32)
-    return Space(weights, axes, unit(weighted @ axes), labels.astype(np.float32))
+    weighted, axes = counts * weights, []
+    for part in PARTS:
+        rows = unit(weighted[:, part])
+        axes.append(np.linalg.eigh(rows.T @ rows)[1][:, ::-1][:, :DIMENSIONS].astype(np.float32))
+    return Space(weights, tuple(axes), project(weighted, tuple(axes)), labels.astype(np.float32))
 
 
 def votes(space: Space, counts: np.ndarray, block: int = 512) -> np.ndarray:
@@ -75,7 +89,7 @@ def votes(space: Space, counts: np.ndarray, block: int = 512) -> np.ndarray:
     The sample's mean has a small vote too. It decides for rows without terms or without similar neighbours.
     """
     mean, nearest = space.labels.mean(), min(NEIGHBOURS, len(space.labels))
-    vectors, scores = unit(unit(counts * space.weights) @ space.axes), np.empty(len(counts))
+    vectors, scores = project(counts * space.weights, space.axes), np.empty(len(counts))
     for start in range(0, len(counts), block):
         cosines = vectors[start:start + block] @ space.vectors.T
         best = np.argpartition(-cosines, nearest - 1, axis=1)[:, :nearest]
