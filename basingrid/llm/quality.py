@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,14 +74,29 @@ def project(weighted: np.ndarray, axes: tuple[np.ndarray, ...]) -> np.ndarray:
     return unit(np.hstack([unit(unit(weighted[:, part]) @ own) for part, own in zip(PARTS, axes)]))
 
 
-def fit(counts: np.ndarray, labels: np.ndarray) -> Space:
-    """The latent space of a labelled sample (at least one row)."""
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    weighted, axes = counts * weights, []
+def dense(terms: pa.ListArray, counts: pa.ListArray) -> np.ndarray:
+    """Term counts as one row a text, from the places and values of those that are not zero."""
+    rows = np.zeros((len(terms), 2 * TERMS), dtype=np.float32)
+    places = np.repeat(np.arange(len(terms)), pc.list_value_length(terms).to_numpy())
+    rows[places, terms.flatten().to_numpy()] = counts.flatten().to_numpy()
+    return rows
+
+
+def fit(terms: pa.ListArray, counts: pa.ListArray, labels: np.ndarray, block: int = 256) -> Space:
+    """The latent space of a labelled sample (at least one row); only ``block`` rows at a time are held with all their terms."""
+    found = np.bincount(terms.flatten().to_numpy(), minlength=2 * TERMS)
+    weights = np.log((1 + len(terms)) / (1 + found)).astype(np.float32) + 1
+    blocks = range(0, len(terms), block)
+    weighted = lambda start: dense(terms.slice(start, block), counts.slice(start, block)) * weights
+    axes = []
     for part in PARTS:
-        rows = unit(weighted[:, part])
-        axes.append(np.linalg.eigh(rows.T @ rows)[1][:, ::-1][:, :DIMENSIONS].astype(np.float32))
-    return Space(weights, tuple(axes), project(weighted, tuple(axes)), labels.astype(np.float32))
+        products = np.zeros((TERMS, TERMS), dtype=np.float32)
+        for start in blocks:
+            rows = unit(weighted(start)[:, part])
+            products += rows.T @ rows
+        axes.append(np.ascontiguousarray(np.linalg.eigh(products)[1][:, :-DIMENSIONS - 1:-1], dtype=np.float32))
+    vectors = np.vstack([project(weighted(start), tuple(axes)) for start in blocks])
+    return Space(weights, tuple(axes), vectors, labels.astype(np.float32))
 
 
 def votes(space: Space, counts: np.ndarray, block: int = 512) -> np.ndarray:
@@ -104,17 +120,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(*place) for place in slices(batch.column("text"))):
-                terms = [row.tobytes() for row in term_counts(part.column("text"))]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("quality"), pa.array(terms, pa.binary())],
-                                                 ["doc_id", "quality", "terms"])
+            for part in (batch.slice(*place) for place in slices(batch.column("text"), most_rows=500)):
+                found = term_counts(part.column("text"))
+                rows, terms = np.nonzero(found)
+                ends = pa.array(np.searchsorted(rows, np.arange(len(found) + 1)), pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (terms.astype(np.int16), found[rows, terms])]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("quality"), *lists],
+                                                 ["doc_id", "quality", "terms", "counts"])
 
     texts = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id")
-    sample = texts.mapInArrow(count, "doc_id long, quality int, terms binary").toArrow().sort_by("doc_id")
+    sample = texts.mapInArrow(count, "doc_id long, quality int, terms array<short>, counts array<float>").toArrow().sort_by("doc_id")
     if not sample.num_rows:
         return None
-    counts = np.stack([np.frombuffer(row.as_py(), dtype=np.float32) for row in sample.column("terms")])
-    return fit(counts, sample.column("quality").to_numpy())
+    return fit(*(sample.column(name).combine_chunks() for name in ("terms", "counts")), sample.column("quality").to_numpy())
 
 
 def quality_score(spark: SparkSession, space: Space | None, text: str = "text") -> Column:
