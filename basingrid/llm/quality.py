@@ -74,8 +74,15 @@ def project(weighted: np.ndarray, axes: tuple[np.ndarray, ...]) -> np.ndarray:
     return unit(np.hstack([unit(unit(weighted[:, part]) @ own) for part, own in zip(PARTS, axes)]))
 
 
+def sparse(counts: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
+    """Per row the places and values of the terms that are not zero."""
+    rows, terms = np.nonzero(counts)
+    ends = pa.array(np.searchsorted(rows, np.arange(len(counts) + 1)), pa.int32())
+    return tuple(pa.ListArray.from_arrays(ends, pa.array(x)) for x in (terms.astype(np.int16), counts[rows, terms]))
+
+
 def dense(terms: pa.ListArray, counts: pa.ListArray) -> np.ndarray:
-    """Term counts as one row a text, from the places and values of those that are not zero."""
+    """The opposite of ``sparse``."""
     rows = np.zeros((len(terms), 2 * TERMS), dtype=np.float32)
     places = np.repeat(np.arange(len(terms)), pc.list_value_length(terms).to_numpy())
     rows[places, terms.flatten().to_numpy()] = counts.flatten().to_numpy()
@@ -121,11 +128,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(*place) for place in slices(batch.column("text"), most_rows=500)):
-                found = term_counts(part.column("text"))
-                rows, terms = np.nonzero(found)
-                ends = pa.array(np.searchsorted(rows, np.arange(len(found) + 1)), pa.int32())
-                lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (terms.astype(np.int16), found[rows, terms])]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("quality"), *lists],
+                found = sparse(term_counts(part.column("text")))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("quality"), *found],
                                                  ["doc_id", "quality", "terms", "counts"])
 
     texts = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id")

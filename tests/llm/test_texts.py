@@ -78,12 +78,12 @@ def test_quality_tells_wording_apart():
     words = [["".join(source.choice("abcdefghijklmnop") for _ in range(5)) for _ in range(80)] for _ in range(2)]
     labels = np.arange(300) % 2
     counts = quality.term_counts(pa.array([" ".join(source.choices(words[label], k=40)) + "." for label in labels]))
-    found = quality.votes(quality.fit(counts[:200], labels[:200]), counts[200:])
+    found = quality.votes(quality.fit(*quality.sparse(counts[:200]), labels[:200]), counts[200:])
     assert ((found >= 0.5) == labels[200:]).mean() > 0.95
 
 
 def test_quality_of_texts_without_terms():
-    space = quality.fit(quality.term_counts(pa.array(["A b c.", "%%% $$$"])), np.array([1, 0]))
+    space = quality.fit(*quality.sparse(quality.term_counts(pa.array(["A b c.", "%%% $$$"]))), np.array([1, 0]))
     assert np.allclose(quality.votes(space, quality.term_counts(pa.array([None, "", "a"], pa.string()))), 0.5)
 
 
