@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from basingrid.llm import hard_negatives
+from basingrid.llm import hard_negatives, shingle_join
 
 VECTORS = "vec_id long, label int, embedding array<float>, score double, rank string"
 
@@ -42,3 +43,56 @@ def test_hard_negatives_of_few_rows(spark):
     twice = spark.createDataFrame([(1, 0, [1.0]), (1, 0, [1.0]), (2, 0, [1.0]), (3, 1, [0.9]), (3, 1, [0.9])], "vec_id long, label int, embedding array<float>")
     found = hard_negatives.hard_negatives(hard_negatives.scaled(twice), F.col("vec_id") == 1)
     assert [tuple(row)[:4] for row in found.orderBy("rank").collect()] == [(1, 2, 1, 3), (1, 2, 2, 3)]
+
+
+def shingles(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda x: x[0].lower(), text or ""))
+    return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
+
+
+def expected_groups(docs, percent):
+    """Per doc_id the set size, smallest id reached and number of links, from all pairs."""
+    sets = {doc_id: shingles(text) for doc_id, text in docs}
+    near = {a: [b for b in sets if a != b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])] for a in sets}
+    low = {}
+    for start in sorted(sets):
+        reached = [start]
+        while reached:
+            node = reached.pop()
+            if node not in low:
+                low[node] = start
+                reached += near[node]
+    return sorted((a, len(sets[a]), low[a], len(near[a])) for a in sets)
+
+
+def edited_texts(source):
+    """Invented texts: edited copies, a passage that many share, short and odd ones."""
+    words = lambda count: [f"w{source.randrange(5000)}" for _ in range(count)]
+    passage, docs = words(60), []
+    for _ in range(12):
+        base = words(source.randrange(5, 120))
+        for _ in range(source.randrange(1, 12)):
+            copy = list(base)
+            for _ in range(source.randrange(4)):
+                copy[source.randrange(len(copy))] = source.choice(["Edited", "x", "W7 w8"])
+            docs.append(" ".join(copy))
+    docs += [" ".join(words(source.randrange(30)) + passage) for _ in range(60)]
+    docs += [None, "", " \t ", "one two", "One  TWO", "one two three", "a b c d e", "A b c d e\n", "x " * 300, "x " * 40]
+    return list(enumerate(docs))
+
+
+@pytest.mark.parametrize("block", [7, 1000])
+def test_similar_documents_equal_brute_force(spark, block, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_DOCUMENTS", block)
+    monkeypatch.setattr(shingle_join, "PART_SHINGLES", 300)
+    docs = edited_texts(random.Random(block))
+    table = spark.createDataFrame([(*doc, 1, "x") for doc in docs], "doc_id long, text string, set_name long, part string").repartition(3)
+    assert sorted(map(tuple, shingle_join.similar_documents(table).collect())) == expected_groups(docs, 80)
+
+
+def test_similar_documents_of_odd_tables(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert shingle_join.similar_documents(empty).count() == 0
+    rows = spark.createDataFrame([(3, "a b"), (3, "a b"), (None, "a b"), (1, "c")], "doc_id long, text string")
+    found = shingle_join.similar_documents(rows).collect()
+    assert sorted(map(str, map(tuple, found))) == ["(1, 1, 1, 0)", "(3, 1, 3, 1)", "(3, 1, 3, 1)", "(None, 1, None, 0)"]
