@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from basingrid.llm import hard_negatives, shingle_join
+from basingrid.llm import hard_negatives, shingle_join, spelling
 
 VECTORS = "vec_id long, label int, embedding array<float>, score double, rank string"
 
@@ -96,3 +96,31 @@ def test_similar_documents_of_odd_tables(spark):
     rows = spark.createDataFrame([(3, "a b"), (3, "a b"), (None, "a b"), (1, "c")], "doc_id long, text string")
     found = shingle_join.similar_documents(rows).collect()
     assert sorted(map(str, map(tuple, found))) == ["(1, 1, 1, 0)", "(3, 1, 3, 1)", "(3, 1, 3, 1)", "(None, 1, None, 0)"]
+
+
+def expected_variants(words, times):
+    alphabet = [chr(code) for code in [*range(97, 123), *range(0xC0, 0x100)]]
+    near = {}
+    for word in words:
+        edits = {word[:i] + new + word[i + cut:] for i in range(len(word) + 1) for new in ["", *alphabet] for cut in (0, 1)}
+        near[word] = sorted((edits & set(words)) - {word}, key=lambda other: (-words[other], other))
+    forms = {word: found[0] for word, found in near.items() if found and words[found[0]] >= times * words[word]}
+    root = lambda word: root(forms[word]) if word in forms else word
+    return sorted((word, forms.get(word), root(word), n, len(near[word]), words.get(forms.get(word))) for word, n in words.items())
+
+
+def test_spelling_variants_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "PIECE_BLOCKS", 100)
+    source = random.Random(5)
+    words = {"".join(source.choice("aábÿ") for _ in range(source.randrange(5, 9))): source.choice([3, 4, 6, 12, 50, 200]) for _ in range(700)}
+    words |= {"z" * 3000: 5, "z" * 3001: 10, "y" * 2999 + "z": 3, "aaaaa": 7, "aaaaaa": 14}
+    rows = [(word, n - 1, "x") for word, n in words.items()] + [(word, 1, None) for word in words]
+    odd = [(None, 9, "x"), ("rare words", 9, "x"), ("seldom", 2, "x"), ("four", 99, "x"), ("日本日本日本", 9, "x"), ("unknown", None, "x")]
+    found = spelling.spelling_variants(spark.createDataFrame(rows + odd, "word string, n long, near string").repartition(3))
+    assert sorted(map(tuple, found.collect()), key=lambda row: row[0]) == expected_variants(words, 2)
+
+
+def test_word_counts(spark):
+    docs = spark.createDataFrame([("Élan élan ÉLAN, don't",), (None,), ("",), ("DON1don日don",)], "text string").coalesce(1)
+    assert dict(spelling.word_counts(docs).collect()) == {"Élan": 2, "élan": 1, "don": 4, "t": 1}
+    assert spelling.spelling_variants(spelling.word_counts(docs.limit(0))).count() == 0
