@@ -4,8 +4,9 @@ Two sets are similar if their common shingles are at least ``percent`` of all th
 at most 100 - ``percent`` of its own shingles that a partner lacks, and if it has more shingles than that in no other
 document at all, it has no partner. The join is exact:
 
-1. Shingles are filed by their hash, with the documents that have them. This gives the length of every inverted list, and
-   leaves only documents with enough shared shingles. Shingles that very many documents have are found first; they
+1. Of each document the shingles with the smallest hashes are filed by these: twice as many as a partner may lack, so two
+   partners have some of them in common. This gives the length of every inverted list, and leaves only documents with
+   enough shared shingles. Shingles that very many documents have are found first; they
    count as the longest lists and are not filed, so that no task receives a list that grows with the corpus.
 2. Partners have one of their rarest shared shingles in common. Documents connected by those form a neighbourhood. Most
    have a few documents; large ones are divided into blocks, and every two blocks are searched.
@@ -33,7 +34,7 @@ from basingrid.llm.words import mix, shingle_sets, slices
 PERCENT = 80
 #: A shingle is frequent if at least one in so many different texts of some slice of the corpus has it.
 FREQUENT_SHARE, FREQUENT_SHINGLES = 256, 1 << 17
-PART_SHINGLES = 1 << 21
+PART_SHINGLES = 1 << 20
 BLOCK_DOCUMENTS = 1000
 #: Weight of merging against looking up, for the number of long lists.
 MERGE_WEIGHT = 0.0085
@@ -45,6 +46,12 @@ def may_lack(sizes: np.ndarray, percent: int) -> np.ndarray:
     return sizes - -(-percent * sizes // 100)
 
 
+def common_at_least(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles more than ``may_lack`` are filed of each set: any two partners have the smaller of their two numbers in common."""
+    lack = may_lack(sizes, percent)
+    return np.minimum(np.maximum(lack, 1), sizes - lack)
+
+
 def distinct_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Shingles of all texts, their offsets, a name for each text's set (0: empty) and the first text of each set."""
     shingles, offsets = shingle_sets(texts)
@@ -84,9 +91,9 @@ def described(docs: DataFrame) -> DataFrame:
 
 
 def filed(docs: DataFrame, frequent: np.ndarray, part_bits: int, percent: int) -> DataFrame:
-    """Rows (part, shingles, names, spare): the shingles of one hash range and the sets that have them.
+    """Rows (part, shingles, names, spare): the filed shingles of one hash range and the sets that have them.
 
-    ``spare`` is the number of a set's shingles, frequent ones aside, that needn't be shared with a partner's rarest ones. If it
+    ``spare`` is the number of a set's filed shingles, frequent ones aside, that needn't be shared with a partner's rarest ones. If it
     is negative, as many frequent shingles are rare enough for that set; they have parts of their own, from 2 ** part_bits on.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
@@ -96,13 +103,16 @@ def filed(docs: DataFrame, frequent: np.ndarray, part_bits: int, percent: int) -
             for part in (batch.slice(*place) for place in slices(batch.column("text"))):
                 shingles, offsets, names, first = distinct_sets(part.column("text"))
                 places, owner = members(offsets, first)
-                shingles = shingles[places]
+                sizes = np.diff(offsets)[first]
+                lack, more = may_lack(sizes, percent), common_at_least(sizes, percent)
+                lowest = places - offsets[first][owner] < (lack + more)[owner]
+                shingles, owner = shingles[places[lowest]], owner[lowest]
                 known = np.isin(shingles, shared.value)
                 keys = shingles >> np.uint64(32 - part_bits)
                 new = np.ones(len(keys), dtype=bool)
                 new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
                 plain = np.bincount(owner[new & ~known], minlength=len(first))
-                spare = plain - may_lack(np.diff(offsets)[first], percent) - 1
+                spare = plain - (lack + more - common_at_least(-(-percent * sizes // 100), percent) + 1)
                 before = np.cumsum(known) - known
                 begins = np.searchsorted(owner, np.arange(len(first)))
                 rank = before - before[begins[owner]] if len(owner) else before
