@@ -7,7 +7,7 @@ in the others every item is scored, and those above the threshold are retrieved.
 the passage also holds most word pairs of both its question and its answer; a single word counts itself.
 
 Short items have too few words for that. Their question must occur word for word, with the answer, if there is
-one, near it. Letter case and punctuation are ignored. In scripts without spaces each character is a word.
+one, anywhere before or after it. Letter case and punctuation are ignored. In scripts without spaces each character is a word.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ BLOCK = 8
 RETRIEVED = 0.6
 QUESTION_OVERLAP, ANSWER_OVERLAP = 0.6, 0.5
 LEAST_WORDS = 5
-NEAR_WORDS = 50
 INDEX_ITEMS = 10_000
 #: Characters of scripts written without spaces: Thai to Tibetan, Burmese, Khmer, kana and Han.
 UNSPACED = "".join(f"{chr(first)}-{chr(last)}" for first, last in [
@@ -131,16 +130,14 @@ def search_short(index: Index, words: np.ndarray, starts: np.ndarray) -> Iterato
         for key, asked in zip(found.tolist(), np.split(places[order], first[1:])):
             row, number = divmod(key, len(questions))
             for item, answer in items[number]:
-                if not len(answer) or is_near(asked - starts[row], length, answer, words[starts[row]:starts[row + 1]]):
+                if not len(answer) or is_answered(asked - starts[row], length, answer, words[starts[row]:starts[row + 1]]):
                     yield row, item, 1.0, 1.0, 1.0
 
 
-def is_near(asked: np.ndarray, length: int, answer: np.ndarray, text: np.ndarray) -> bool:
-    """Whether the answer begins at most NEAR_WORDS before a question or after its end, and not inside it."""
+def is_answered(asked: np.ndarray, length: int, answer: np.ndarray, text: np.ndarray) -> bool:
+    """Whether the answer occurs before or after one of the places where the question is asked."""
     answered = np.flatnonzero(runs(text, len(answer)) == runs(answer, len(answer))[0])
-    before = np.searchsorted(answered, asked - NEAR_WORDS) < np.searchsorted(answered, asked - len(answer), side="right")
-    after = np.searchsorted(answered, asked + length) < np.searchsorted(answered, asked + length + NEAR_WORDS, side="right")
-    return bool((before | after).any())
+    return len(answered) > 0 and bool(answered[0] + len(answer) <= asked[-1] or answered[-1] >= asked[0] + length)
 
 
 def search(index: Index, texts: pa.Array) -> list[tuple[int, int, float, float, float]]:

@@ -66,6 +66,19 @@ def test_short_and_unspaced_items_are_found(spark):
     assert docs.where(decontamination.holds_items(spark, items)).count() == 5
 
 
+def test_short_items_are_found_wherever_their_answer_is(spark):
+    # Invented questions of one to four words, each with its answer far before or behind it; every other text lacks the answer.
+    source, docs, items = random.Random(2), [], []
+    words = lambda count: " ".join(f"w{source.randrange(3000)}" for _ in range(count))
+    for i in range(60):
+        question, answer = " ".join(f"q{i}x{k}" for k in range(source.randrange(1, 4))), f"a{i}"
+        items.append((i, question, answer))
+        parts = [f"{question}?", answer if i % 2 else "none"]
+        docs.append((i, f" {words(source.randrange(2000))} ".join(parts[::source.choice([1, -1])])))
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string, answer string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, items).collect()) == [(i, i) for i in range(1, 60, 2)]
+
+
 def test_quality_on_held_out_texts(spark, data_dir):
     found = quality.quality_report(spark, f"{data_dir}/sf0.01").where("held_out").join(
         spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet"), "doc_id").collect()
