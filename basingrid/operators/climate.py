@@ -67,3 +67,17 @@ def precipitation_product_comparison(grid: DataFrame) -> DataFrame:
     return (daily.where(F.col("_has_tp") & F.col("_has_product"))
                  .select("lat", "lon", "day", "reanalysis_mm", F.col("steps").cast("long").alias("steps"),
                          "product_mm", (F.col("product_mm") - F.col("reanalysis_mm")).alias("diff_mm")))
+
+
+def daily_weather(steps: DataFrame) -> DataFrame:
+    """Per cell and day: precipitation, and the least, greatest and mean temperature in degrees C.
+
+    ``steps`` has one row per (variable, time, lat, lon). ``tp`` adds up through the day, from 01:00 to the next day's 00:00, so
+    the value at 00:00 is the whole amount of the day before; without it the day's precipitation is NULL.
+    """
+    is_tp, midnight = F.col("variable") == "tp", F.col("time") == F.date_trunc("day", "time").cast("timestamp_ntz")
+    day = F.when(is_tp, F.to_date(F.col("time") - F.expr("INTERVAL 1 SECOND"))).otherwise(F.to_date("time"))
+    celsius = F.when(F.col("variable") == "t2m", F.col("value") - KELVIN_OFFSET)
+    return steps.groupBy("lat", "lon", day.alias("day")).agg(
+        F.max(F.when(is_tp & midnight, F.col("value") * MM_PER_M)).alias("precipitation_mm"),
+        F.min(celsius).alias("tmin_c"), F.max(celsius).alias("tmax_c"), F.avg(celsius).alias("tmean_c"), F.count(celsius).alias("n_t2m"))
