@@ -89,7 +89,7 @@ def build_index(ids: list[int], texts: list[str], answers: list[str | None]) ->
             question, answer = question[:max(cut, 0)], question[max(cut, 0):]
         items.append((item, question, answer))
     words = [np.concatenate(item[1:]) for item in items]
-    terms, found = np.unique(np.concatenate(words), return_inverse=True) if words else (np.empty(0, np.uint64), [])
+    terms, found = np.unique(np.concatenate(words), return_inverse=True) if words else (np.empty(0, np.uint64), np.empty(0, np.int64))
     rows = np.repeat(np.arange(len(items)), [len(x) for x in words])
     keys, counts = np.unique(rows * max(len(terms), 1) + found, return_counts=True)
     row, term = keys // max(len(terms), 1), keys % max(len(terms), 1)
