@@ -131,6 +131,13 @@ GROUP BY r.aoi_id, r.lat, r.lon, r.in_aoi""",
     "watershed_daily_precipitation": """SELECT m.aoi_id, s.time::DATE AS day, avg(s.value) AS mean_mm,
        count(DISTINCT CASE WHEN s.value IS NOT NULL THEN (s.lat, s.lon) END) AS n_cells
 FROM mask m JOIN steps s USING (lat, lon) WHERE s.variable = 'precipitation' GROUP BY m.aoi_id, s.time::DATE""",
+    "watershed_daily_weather": """SELECT k.aoi_id, k.id, c.day, k.lat, k.lon,
+       coalesce(max(s.value) FILTER (WHERE k.in_aoi AND s.variable = 'precipitation'), -99.0) AS precipitation_mm,
+       coalesce(min(s.value - 273.15) FILTER (WHERE k.in_aoi AND s.variable = 't2m'), -99.0) AS tmin_c,
+       coalesce(max(s.value - 273.15) FILTER (WHERE k.in_aoi AND s.variable = 't2m'), -99.0) AS tmax_c
+FROM (SELECT aoi_id, row_number() OVER (PARTITION BY aoi_id ORDER BY lat, lon)::INTEGER AS id, lat, lon, in_aoi FROM rect_kept) k
+CROSS JOIN (SELECT unnest(generate_series(min(time)::DATE, max(time)::DATE, INTERVAL 1 DAY))::DATE AS day FROM grid_obs) c
+LEFT JOIN steps s ON s.lat = k.lat AND s.lon = k.lon AND s.time::DATE = c.day GROUP BY k.aoi_id, k.id, c.day, k.lat, k.lon""",
     "watershed_elevation_summary": """SELECT m.aoi_id, count(*) AS n_cells, count(e) AS n_valid, min(e) AS min_m, max(e) AS max_m,
        avg(e) AS mean_m
 FROM (SELECT m.aoi_id, CASE WHEN pix.raw < -30000 THEN NULL ELSE pix.raw END AS e
