@@ -1,16 +1,18 @@
 """Flag rows arriving behind an event-time watermark while deliveries stream in.
 
-The watermark of a batch is the latest event time of all earlier batches
-minus a delay (31 days by default); the first batch has none. Late rows are
-not dropped: they go to a side table. Each batch records its own maximum
-event time keyed by batch id, and the watermark is derived from the records
-of earlier batches, so a replayed batch computes the same watermark.
+The watermark of a delivery is the latest event time of all deliveries loaded
+before it minus a delay (31 days by default); the first one has none. A delivery
+is known by its ``loaded_at``, so it has one watermark in however many files and
+batches it arrives. Late rows are not dropped: they go to a side table. Each
+batch records the latest event time of its deliveries keyed by batch id, so a
+replayed batch computes the same watermarks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from basingrid.streaming.common import landing_stream, path_exists, run_batches
 
@@ -23,13 +25,14 @@ def flag_late(spark: SparkSession, landing: str, schema, target: str, delay_days
     marks, counts, late = f"{target}/marks", f"{target}/counts", f"{target}/late"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = None
-        if path_exists(spark, marks):
-            row = (spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
-                        .agg(F.max("max_time").cast("string").alias("m")).first())
-            earlier = row["m"] if row else None
-        wm = F.lit(earlier).cast("timestamp_ntz") - F.make_dt_interval(F.lit(delay_days))
-        flagged = batch.withColumn("watermark", wm).withColumn(
+        own = batch.groupBy(F.lit(batch_id).alias("batch_id"), "loaded_at").agg(F.max("time").alias("max_time"))
+        own.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(marks)
+        # One row per delivery: few enough for a single ordered pass.
+        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+        known = spark.read.parquet(marks).where(F.col("batch_id") <= batch_id).groupBy("loaded_at").agg(F.max("max_time").alias("latest"))
+        watermark = F.max("latest").over(earlier) - F.make_dt_interval(F.lit(delay_days))
+        watermarks = known.select("loaded_at", watermark.alias("watermark"))
+        flagged = batch.join(F.broadcast(watermarks), "loaded_at").withColumn(
             "is_late", F.coalesce(F.col("time") < F.col("watermark"), F.lit(False)))
         flagged = flagged.withColumn("batch_id", F.lit(batch_id))
         flagged.persist()
@@ -39,8 +42,6 @@ def flag_late(spark: SparkSession, landing: str, schema, target: str, delay_days
             (flagged.groupBy("batch_id", "file_name", "loaded_at", "watermark")
                     .agg(F.count("*").alias("n_rows"), F.count_if("is_late").alias("n_late"))
                     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(counts))
-            (flagged.groupBy("batch_id").agg(F.max("time").alias("max_time"))
-                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(marks))
         finally:
             flagged.unpersist()
 
