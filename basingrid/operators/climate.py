@@ -1,6 +1,6 @@
 """Per-cell reductions over time.
 
-Each reduction is two aggregations: a distinct aggregate per (cell, time
+Each reduction is two aggregations: one per (cell, time
 step) that collapses copies of a row (combined map-side, shuffled by step),
 then a per-cell aggregate whose shuffle carries only partial sums. A cell
 that holds a third of all rows is still spread over its time steps.

@@ -3,10 +3,10 @@
 The grid is one long table ``(file_name, variable, time, lat, lon, value,
 loaded_at)``. Files overlap: a month can be loaded twice or re-delivered
 under another name, so most jobs count identical ``(variable, time, cell,
-value)`` rows once. De-duplication is written as a distinct aggregate keyed
-by ``(variable, cell, time)`` so that Spark combines copies map-side and
-shuffles each time step of a cell once; a hot cell or file is spread over
-its time steps rather than landing in one task.
+value)`` rows once. Copies are equal, so the greatest value of a step stands
+for all of them: Spark combines copies map-side and shuffles each time step
+of a cell once; a hot cell or file is spread over its time steps rather than
+landing in one task.
 """
 
 from __future__ import annotations
@@ -35,32 +35,27 @@ def of_variable(grid: DataFrame, variable: str) -> DataFrame:
 
 def step_values(grid: DataFrame, keys: Iterable[str] = ("variable", "lat", "lon", "time"),
                 value: F.Column | None = None) -> DataFrame:
-    """One row per key with the sum and count of its distinct non-missing values.
+    """One row per key with its value (``v_sum``) and whether it has one (``v_n``, 1 or 0).
 
     ``grid`` must already carry cell keys (see :func:`cell_rows`). Copies of a
     row collapse; a key whose rows are all missing gets ``v_n = 0`` and a NULL
     ``v_sum``. ``value`` optionally transforms the value before de-duplication.
     """
     v = F.col("value") if value is None else value
-    return (grid.withColumn("_v", v)
-                .groupBy(*keys)
-                .agg(F.sum_distinct("_v").alias("v_sum"),
-                     F.count_distinct("_v").alias("v_n")))
+    steps = grid.groupBy(*keys).agg(F.max(v).alias("v_sum"))
+    return steps.withColumn("v_n", F.col("v_sum").isNotNull().cast("long"))
 
 
 def unique_steps(grid: DataFrame, variable: str | None = None,
                  keys: Iterable[str] = ("time",)) -> DataFrame:
-    """One row per distinct ``(keys, lat, lon, value)``, NaN as NULL.
+    """One row per ``(keys, lat, lon)``, NaN as NULL.
 
     A key whose copies carry a value and a missing value keeps the value; a
-    key with only missing copies keeps one NULL row. The shuffle is on the
-    key, with the distinct values (normally one) combined map-side.
+    key with only missing copies keeps one NULL row.
     """
     rows = grid if variable is None else of_variable(grid, variable)
     rows = cell_rows(rows, keep=tuple(keys))
-    return (rows.groupBy(*keys, "lat", "lon")
-                .agg(F.collect_set("value").alias("_values"))
-                .select(*keys, "lat", "lon", F.explode_outer("_values").alias("value")))
+    return rows.groupBy(*keys, "lat", "lon").agg(F.max("value").alias("value"))
 
 
 def single_values(rows: DataFrame) -> DataFrame:

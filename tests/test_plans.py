@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from basingrid.operators import climate, quality
+from basingrid.operators import climate, grid, quality
 from basingrid.plans import point_jobs, watershed_jobs
 from basingrid.sources import slabs
 from basingrid.sources.tables import read_table
@@ -41,6 +41,15 @@ def test_cell_mean_reads_only_needed_columns(spark, data_dir):
     assert "file_name" not in schema and "loaded_at" not in schema
 
 
+def test_steps_are_shuffled_once(spark, data_dir):
+    g = read_table(spark, f"{data_dir}/sf0.001", "grid_obs")
+    steps = _plan(grid.step_values(grid.cell_rows(g)))
+    assert steps.count("Exchange") == 1 and "collect_set" not in steps
+    for job in (climate.mean_temperature, climate.total_precipitation, climate.cell_monthly_precipitation):
+        assert _plan(job(g)).count("Exchange") == 2
+    assert "collect_set" not in _plan(grid.unique_steps(g, "tp"))
+
+
 def test_duplicate_report_has_no_distinct_expansion(spark, data_dir):
     g = read_table(spark, f"{data_dir}/sf0.001", "grid_obs")
     assert "Expand" not in _plan(quality.duplicate_keys(g))
