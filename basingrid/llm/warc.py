@@ -23,6 +23,7 @@ from basingrid.sources.files import filesystem, qualified
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+TASK_BYTES = 128 << 20
 LEAST_REVISIT_BYTES = 100
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -178,7 +179,11 @@ def read_archives(index: DataFrame) -> DataFrame:
                     data = file.read_at(frame["frame_bytes"], frame["frame_offset"])
                 yield _table(list(records(zstandard.ZstdDecompressor().decompress(data))), _RECORDS)
 
-    return index.select("bundle", "frame_offset", "frame_bytes").distinct().mapInArrow(read, RECORDS)
+    frames = index.select("bundle", "frame_offset", "frame_bytes").distinct()
+    # Their table is tiny, so Spark would give all frames to one task if the number of tasks were left to it.
+    stored = frames.agg(F.sum("frame_bytes")).first()[0] or 0
+    tasks = max(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-stored // TASK_BYTES))
+    return frames.repartition(tasks, "bundle", "frame_offset").mapInArrow(read, RECORDS)
 
 
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
