@@ -3,8 +3,8 @@
 Documents are ordered by a hash of their text, then by a hash of their id: shards are well mixed, and equal
 texts lie side by side. The borders between shards are found without sorting. Each round counts the exact
 bytes between evenly spaced keys, at first over all keys and then only inside the steps where a border must
-lie, until every border is close enough to its target. Then the rows are exchanged once, into pieces smaller
-than a shard, and numbered there; the pieces' counts give each piece its first slot.
+lie, until every border is close enough to its target. Then the rows are exchanged once, into pieces of each
+shard that are small enough for one task, and numbered there; the pieces' counts give each piece its first slot.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from basingrid.llm.scratch import Scratch
 
-PIECES_PER_SHARD = 16
+#: Pieces in which a shard's rows are numbered: one for so many bytes, and so many at least.
+PIECE_BYTES, LEAST_PIECES = 64 << 20, 16
 TOLERANCE = 0.005
 KEY_BITS, ROUND_BITS = 60, 12
 
@@ -80,12 +81,15 @@ def shard_by_bytes(docs: DataFrame, shards: int, text: str = "text", tolerance:
     """
     scratch = Scratch(docs.sparkSession, "shards")
     value = F.coalesce(F.col(text), F.lit(""))
-    keyed = docs.withColumns({"size": F.octet_length(value) + F.lit(1).cast("long")}).withColumns({
-        "text_key": F.shiftrightunsigned(F.xxhash64(value), 64 - KEY_BITS),
-        "row_key": F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - KEY_BITS)})
+    # The documents' own columns are kept apart, so that none of them can clash with those used here.
+    own = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name not in ("size", "shard", "slot")))
+    keyed = docs.select(own.alias("own"), (F.octet_length(value) + F.lit(1).cast("long")).alias("size"),
+                        F.shiftrightunsigned(F.xxhash64(value), 64 - KEY_BITS).alias("text_key"),
+                        F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - KEY_BITS).alias("row_key"))
     counted = scratch.store("keys", keyed.select("text_key", "row_key", "size"))
     mean = (counted.agg(F.sum("size")).first()[0] or 0) / shards
-    borders = balanced_borders(counted, shards * PIECES_PER_SHARD, tolerance * mean)
+    borders = balanced_borders(counted, shards, tolerance * mean)
+    pieces = max(LEAST_PIECES, int(mean // PIECE_BYTES))
 
     top = KEY_BITS - ROUND_BITS
     steps = [(step, bisect_left(borders, (step << top, 0)), borders[bisect_left(borders, (step << top, 0)):
@@ -93,20 +97,18 @@ def shard_by_bytes(docs: DataFrame, shards: int, text: str = "text", tolerance:
     steps = docs.sparkSession.createDataFrame(steps, "step long, first int, cuts array<struct<text_key: long, row_key: long>>")
 
     def placed(rows: DataFrame) -> DataFrame:
-        """Add the piece: the number of borders at or below the row's key."""
+        """Add the shard, which is the number of borders at or below the row's key, and a piece of it."""
         passed = F.filter("cuts", lambda cut: cut <= F.struct("text_key", "row_key"))
         rows = rows.withColumn("step", F.shiftright("text_key", top)).join(F.broadcast(steps), "step")
-        return rows.withColumn("piece", F.col("first") + F.size(passed)).drop("step", "first", "cuts")
+        piece = F.pmod(F.xxhash64("text_key", "row_key"), F.lit(pieces))
+        return rows.withColumns({"shard": (F.col("first") + F.size(passed)).cast("int"), "piece": piece}).drop("step", "first", "cuts")
 
-    shard = F.floor(F.col("piece") / PIECES_PER_SHARD).cast("int")
     before = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = placed(counted).groupBy("piece").count().withColumn("shard", shard)
-    pieces = pieces.select("piece", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    order = Window.partitionBy("piece").orderBy("text_key", "row_key")
-    numbered = placed(keyed.drop("shard", "slot")).withColumn("place", F.row_number().over(order) - 1)
-    return numbered.join(F.broadcast(pieces), "piece").withColumns(
-        {"shard": shard, "slot": F.col("before") + F.col("place")}).drop(
-        "piece", "before", "place", "text_key", "row_key")
+    starts = placed(counted).groupBy("shard", "piece").count().select(
+        "shard", "piece", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    order = Window.partitionBy("shard", "piece").orderBy("text_key", "row_key")
+    numbered = placed(keyed).withColumn("place", F.row_number().over(order) - 1)
+    return numbered.join(starts, ["shard", "piece"]).select("own.*", "size", "shard", (F.col("before") + F.col("place")).alias("slot"))
 
 
 def write_shards(docs: DataFrame, shards: int, path: str) -> None:

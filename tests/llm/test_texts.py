@@ -142,3 +142,13 @@ def test_shards_are_even_and_numbered(spark, copies):
 
 def test_tokenizer_folder_is_named():
     assert os.path.dirname(bpe.default_ranks()) == os.environ["TOKENIZER_DIR"]
+
+
+def test_shards_keep_columns_of_any_name(spark):
+    names = ["before", "step", "first", "cuts", "piece", "place", "text_key", "row_key", "own", "slot", "with.dot"]
+    docs = spark.createDataFrame([(i, f"text {i % 7}" * (i % 5), *names) for i in range(200)], ["doc_id", "text", *names])
+    found = shards.shard_by_bytes(docs, 3).collect()
+    assert len(found) == 200 and all(row["before"] == "before" and row["with.dot"] == "with.dot" for row in found)
+    for shard in range(3):
+        slots = sorted(row["slot"] for row in found if row["shard"] == shard)
+        assert slots == list(range(len(slots))) and slots
