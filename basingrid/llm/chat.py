@@ -113,6 +113,7 @@ def chat_windows(conversations: DataFrame, window: int = WINDOW_TOKENS, history:
     ``window`` is the number of tokens before a window's first new turn. System turn, repeated turns (at most
     ``history`` tokens) and new turns have at most ``window`` tokens together; only a window with a single new turn, too
     long beside the system turn, has more. ``tokens`` counts a text column's tokens; the default never counts too few.
+    Rows without a conv_id belong to no conversation and are left out.
     Rows are taken by turn, then role and text; null turns come first, null roles and texts are empty, repeated
     rows are turns of their own.
     """
