@@ -223,7 +223,8 @@ def linked(block: pa.Table, percent: int) -> pa.Table:
 
     Documents of side 0 are searched for among those of side 1; those of side 2 among each other.
     """
-    block = block.sort_by("doc_id")
+    # A document given twice has the same set twice.
+    block = block.take(np.unique(block.column("set_name").to_numpy(), return_index=True)[1]).sort_by("doc_id")
     ids, side, copies = (block.column(name).to_numpy() for name in ("doc_id", "side", "copies"))
     values = block.column("shingles").combine_chunks()
     offsets = np.append(0, np.cumsum([len(x) for x in values]))
@@ -244,19 +245,19 @@ def linked(block: pa.Table, percent: int) -> pa.Table:
     return pa.table({"doc_id": ids[has], "n_links": links[has].astype(np.int64), "low": ids[low[has]]})
 
 
-def blocks(sets: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Deal sets to blocks: small neighbourhoods share one, large ones are divided and every two of their parts meet in one."""
+def blocks(classes: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Deal sets (set_name, doc_id, copies) to blocks: small neighbourhoods share one, large ones are divided and every two of their parts meet in one."""
     total = neighbours.count()
     sizes = neighbours.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("parts"))
-    placed = sets.join(neighbours.join(sizes, "component").withColumnRenamed("node", "set_name"), "set_name")
+    placed = classes.join(neighbours.join(sizes, "component").withColumnRenamed("node", "set_name"), "set_name")
     small = placed.where("parts = 1").select(
         F.pmod(F.xxhash64("component"), F.lit(-(-total // BLOCK_DOCUMENTS) or 1)).alias("area"), F.lit(-1).cast("long").alias("i"),
-        F.lit(-1).cast("long").alias("j"), F.lit(2).alias("side"), "doc_id", "copies", "shingles")
+        F.lit(-1).cast("long").alias("j"), F.lit(2).alias("side"), "set_name", "doc_id", "copies")
     large = placed.where("parts > 1").withColumn("own", F.pmod(F.xxhash64("doc_id"), "parts")).select(
         "*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
     side = F.when(F.col("own") < F.col("other"), 0).when(F.col("own") > F.col("other"), 1).otherwise(2)
     large = large.select(F.col("component").alias("area"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                         side.alias("side"), "doc_id", "copies", "shingles")
+                         side.alias("side"), "set_name", "doc_id", "copies")
     return small.union(large)
 
 
@@ -280,25 +281,26 @@ def similar_documents(docs: DataFrame, text: str = "text", percent: int = PERCEN
     part_bits = min((total // PART_SHINGLES).bit_length(), 24)
     shared = shared_shingles(filed(docs.where("doc_id is not null"), np.sort(frequent), part_bits, percent), part_bits)
     near = neighbourhoods(shared, scratch)
-    chosen = classes.join(near.select(F.col("node").alias("set_name")), "set_name").drop("size")
-    chosen = scratch.store("chosen", chosen)
+    placed = scratch.store("placed", blocks(classes.drop("size"), near))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(*place) for place in slices(batch.column("text"))):
-                shingles, offsets = shingle_sets(part.column("text"))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists(shingles.view(np.int64), offsets)], ["doc_id", "shingles"])
-
-    texts = docs.join(chosen.select("doc_id"), "doc_id", "left_semi")
-    sets = texts.mapInArrow(collect, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]).join(chosen, "doc_id")
-    found = blocks(sets, near).groupBy("area", "i", "j").applyInArrow(
+                shingles, offsets, names, _ = distinct_sets(part.column("text"))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names), lists(shingles.view(np.int64), offsets)],
+                                                 ["doc_id", "set_name", "shingles"])
+
+    # Where sets are dealt is decided before they are read, so that each is sent to its block at once.
+    texts = docs.join(placed.select("doc_id"), "doc_id", "left_semi")
+    sets = texts.mapInArrow(collect, "doc_id long, set_name long, shingles array<long>")
+    found = sets.join(placed, ["doc_id", "set_name"]).groupBy("area", "i", "j").applyInArrow(
         lambda block: linked(block, percent), "doc_id long, n_links long, low long")
     found = scratch.store("links", found)
     parts = connected_components(found.select(F.col("doc_id").alias("a"), F.col("low").alias("b")), scratch).withColumnRenamed("node", "doc_id")
     links = found.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
     classes = classes.join(parts, "doc_id", "left").join(links, "doc_id", "left").select(
         "set_name", F.coalesce("component", "doc_id").alias("component"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    scratch.drop("chosen", "rarest", "neighbourhoods")
+    scratch.drop("placed", "rarest", "neighbourhoods")
     named = F.col("doc_id").isNotNull()
     return signed.drop("frequent").join(classes, "set_name", "left").select(
         "doc_id", "n_shingles", F.when(named, F.coalesce("component", "doc_id")).alias("component_id"),
