@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basingrid.functions.cells import is_missing, nan_to_null, wrap_longitude
 from basingrid.functions.units import kelvin_to_celsius as k_to_c
 from basingrid.functions.units import metres_to_mm as m_to_mm
-from basingrid.operators import climate, grid, quality
+from basingrid.operators import climate, grid, quality, rainfall
 from basingrid.sources.tables import read_table
 
 SENTINEL = -99.0
@@ -112,6 +112,16 @@ def precipitation_product_comparison(spark: SparkSession, folder: str) -> DataFr
     return climate.precipitation_product_comparison(_grid(spark, folder))
 
 
+def annual_rain_maxima(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cell and year: the greatest rainfall over 1, 2, 3, 5 and 10 consecutive days, the basis of design storms."""
+    return rainfall.annual_maxima(_grid(spark, folder))
+
+
+def corrected_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+    """Reanalysis precipitation steps scaled per cell and calendar month to the amounts of the daily product."""
+    return rainfall.corrected_precipitation(_grid(spark, folder))
+
+
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per archive file: rows, keys, missing values by kind, time and load ranges."""
     return quality.file_quality(_grid(spark, folder))

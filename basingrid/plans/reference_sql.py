@@ -138,6 +138,20 @@ FROM mask m JOIN steps s USING (lat, lon) WHERE s.variable = 'precipitation' GRO
 FROM (SELECT aoi_id, row_number() OVER (PARTITION BY aoi_id ORDER BY lat, lon)::INTEGER AS id, lat, lon, in_aoi FROM rect_kept) k
 CROSS JOIN (SELECT unnest(generate_series(min(time)::DATE, max(time)::DATE, INTERVAL 1 DAY))::DATE AS day FROM grid_obs) c
 LEFT JOIN steps s ON s.lat = k.lat AND s.lon = k.lon AND s.time::DATE = c.day GROUP BY k.aoi_id, k.id, c.day, k.lat, k.lon""",
+    "watershed_water_balance": """SELECT aoi_id, year(day) AS year, month(day) AS month, count(*) AS n_days, sum(p) AS precipitation_mm,
+       sum(e) AS pet_mm, sum(p) - sum(e) AS balance_mm
+FROM (SELECT aoi_id, day, avg(p) AS p,
+             avg(greatest(0, 0.0009384 * 37.586 * (1 + 0.033 * cos(2 * pi() * j / 365))
+                             * (w * sin(f) * sin(s) + cos(f) * cos(s) * sin(w)) * ((a + b) / 2 + 17.8) * sqrt(b - a))) AS e
+      FROM (SELECT *, acos(greatest(-1, least(1, -tan(f) * tan(s)))) AS w
+            FROM (SELECT m.aoi_id, t.time::DATE AS day, dayofyear(t.time::DATE) AS j, radians(m.lat) AS f,
+                         0.409 * sin(2 * pi() * dayofyear(t.time::DATE) / 365 - 1.39) AS s,
+                         max(t.value) FILTER (WHERE t.variable = 'precipitation') AS p,
+                         min(t.value - 273.15) FILTER (WHERE t.variable = 't2m') AS a,
+                         max(t.value - 273.15) FILTER (WHERE t.variable = 't2m') AS b
+                  FROM mask m JOIN steps t USING (lat, lon) GROUP BY m.aoi_id, m.lat, m.lon, t.time::DATE))
+      WHERE p IS NOT NULL AND a IS NOT NULL GROUP BY aoi_id, day)
+GROUP BY ALL""",
     "watershed_elevation_summary": """SELECT m.aoi_id, count(*) AS n_cells, count(e) AS n_valid, min(e) AS min_m, max(e) AS max_m,
        avg(e) AS mean_m
 FROM (SELECT m.aoi_id, CASE WHEN pix.raw < -30000 THEN NULL ELSE pix.raw END AS e
