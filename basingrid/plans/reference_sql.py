@@ -175,6 +175,16 @@ LEFT JOIN (SELECT lat, lon, min(time)::DATE AS start_date, count(*) AS n_steps
 }
 
 
+#: Every sheet is looked up at the centres of all pixels within 12 degrees of the raster's first corner.
+MOSAIC = """WITH query_points AS (
+  SELECT {{'px': px, 'py': py}} AS point_id, x0 + (px + 0.5) * dx AS lon, y0 + (py + 0.5) * dy AS lat
+  FROM dem_meta, range(-40, 240) a(px), range(-40, 240) b(py)
+), sampled AS ({lookup})
+SELECT point_id.px AS px, point_id.py AS py, any_value(lon) AS lon, any_value(lat) AS lat, count(elevation_m) AS n_sheets,
+       avg(elevation_m) AS elevation_m
+FROM sampled JOIN query_points USING (point_id) GROUP BY point_id"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB statement over the tables registered as views."""
     out = {}
@@ -182,6 +192,7 @@ def reference_sql() -> dict[str, str]:
     for entry in folder.iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[:-4]] = entry.read_text()
+    out["terrain_mosaic"] = MOSAIC.format(lookup=out["terrain_sheet_elevations"])
     prefix = _edges_prefix()
     for name, select in WATERSHED_SELECTS.items():
         out[name] = prefix + select

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basingrid.functions.cells import cell_lat, cell_lon
 from basingrid.functions.projection import has_forward
-from basingrid.operators import elevation, grid, points, sizing
+from basingrid.operators import elevation, grid, mosaic, points, sizing
 from basingrid.session import run_dir
 from basingrid.sources.tables import read_table
 
@@ -80,3 +80,17 @@ def terrain_sheet_elevations(spark: SparkSession, folder: str, out_dir: str | No
     usable = points.usable_points(read_table(spark, folder, "query_points"))
     found = elevation.sample_sheets(usable, sheets.where(has_forward("epsg")))
     return found.select("sheet_id", "point_id", F.col("raw").alias("raw_m"), elevation.masked("raw").alias("elevation_m"))
+
+
+def terrain_mosaic(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """All terrain sheets merged into one raster on the archive's own pixel grid.
+
+    The raster is also written as the table ``tiles``, in the form that elevation lookups read. Sheets in projections that are
+    not supported are left out and reported in the table ``unsupported_sheets``.
+    """
+    sheets, gt = read_table(spark, folder, "terrain_sheets"), elevation.geotransform(read_table(spark, folder, "dem_meta"))
+    out = out_dir or run_dir(spark, "terrain_mosaic")
+    sheets.where(~has_forward("epsg")).drop("elevation").write.mode("overwrite").parquet(f"{out}/unsupported_sheets")
+    merged, _ = sizing.materialize(mosaic.mosaic(sheets.where(has_forward("epsg")), gt), "mosaic")
+    mosaic.as_tiles(merged).write.mode("overwrite").parquet(f"{out}/tiles")
+    return merged
