@@ -21,6 +21,7 @@ from basingrid.functions.cells import cell_lat, cell_lon, nan_to_null, wrap_long
 
 VARIABLES = ("t2m", "tp", "precipitation")
 CELL = ("lat", "lon")
+BLOCK_DEGREES = 5
 
 
 def cell_rows(grid: DataFrame, keep: Iterable[str] = ("variable", "time")) -> DataFrame:
@@ -29,6 +30,17 @@ def cell_rows(grid: DataFrame, keep: Iterable[str] = ("variable", "time")) -> Da
                        nan_to_null("value").alias("value"))
 
 
+def stored_by_place(rows: DataFrame, *first: str) -> DataFrame:
+    """``rows`` arranged for writing: by ``first``, then by block of ``BLOCK_DEGREES``, variable and time.
+
+    Each file then covers few blocks, and readers with bounds on lat and lon skip the others. Spark splits large blocks
+    and joins small ones.
+    """
+    placed = rows.withColumns({f"_{c}": F.floor(F.col(c) / BLOCK_DEGREES) for c in CELL})
+    keys = [*first, "_lat", "_lon"]
+    return placed.hint("rebalance", *keys).sortWithinPartitions(*keys, "variable", "time").drop("_lat", "_lon")
+
+
 def of_variable(grid: DataFrame, variable: str) -> DataFrame:
     return grid.where(F.col("variable") == F.lit(variable))
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
@@ -135,12 +135,18 @@ def write_named_files(lines: DataFrame, folder: str, file: str = "file", seq: st
 
 
 def read_named_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    """``file, seq, line`` of written files (seq from 0), checking LF endings."""
-    raw = (spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
-                .select(F.substring_index(F.input_file_name(), "/", -1).alias("file"), "value"))
-    parts = raw.select("file", F.posexplode(F.split("value", "\n")).alias("seq", "line"),
-                       F.size(F.split("value", "\n")).alias("_n"), "value")
-    ends_lf = F.col("value").endswith("\n")
-    checked = parts.withColumn("line", F.when(ends_lf, F.col("line")).otherwise(
-        F.raise_error(F.concat(F.lit("file without final LF: "), F.col("file")))))
-    return checked.where(F.col("seq") < F.col("_n") - 1).select("file", F.col("seq").cast("int"), "line")
+    """``file, seq, line`` of written files (seq from 0), checking LF endings.
+
+    Files are read line by line, a large one in several tasks. A line's place follows from the part of the file that it was
+    read in and its order there.
+    """
+    lines = (spark.read.option("pathGlobFilter", glob).option("lineSep", "\n").text(folder)
+                  .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("part"),
+                          F.col("_metadata.file_size").alias("size"), F.monotonically_increasing_id().alias("place"),
+                          F.col("value").alias("line")))
+    whole = Window.partitionBy("path")
+    # Every line and its LF add up to the file, unless the last LF is missing.
+    complete = F.sum(F.octet_length("line") + 1).over(whole) == F.col("size")
+    seq = F.row_number().over(whole.orderBy("part", "place")) - 1
+    return lines.select(F.substring_index("path", "/", -1).alias("file"), seq.alias("seq"), F.when(complete, F.col("line")).otherwise(
+        F.raise_error(F.concat(F.lit("file without final LF: "), F.col("path")))).alias("line"))

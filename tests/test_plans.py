@@ -69,3 +69,32 @@ def test_point_series_broadcasts_the_points(spark, data_dir):
     plan = _plan(point_jobs._series(g, matched, None).select("point_id", F.col("value")))
     final_join = plan[plan.index("BroadcastHashJoin"):].split("\n", 1)[0]
     assert "BuildRight" in final_join
+
+
+def test_places_between_distant_watersheds_are_not_read(spark, scratch):
+    rows = spark.range(120_000).selectExpr(
+        "'t2m' AS variable", "timestamp_ntz'2021-01-01' AS time", "CAST(id % 3 * 30 + id % 7 * 0.1 AS float) AS lat",
+        "CAST(id % 3 * 40 + id % 11 * 0.1 AS float) AS lon", "CAST(id AS double) AS value")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        grid.stored_by_place(rows).write.parquet(f"{scratch}/rows")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ends = spark.createDataFrame([(0.0, 0.6, 0.0, 1.0), (60.0, 60.6, 80.0, 81.0)], "lat0 double, lat1 double, lon0 double, lon1 double")
+    near = watershed_jobs.envelope_filter(spark.read.parquet(f"{scratch}/rows"), ends)
+    assert len(near.collect()) == 80_000
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 80_000
+
+
+def test_many_extents_share_few_regions(spark):
+    extents = spark.range(3000).selectExpr("id % 170 - 85.0 AS lat0", "id % 170 - 84.5 AS lat1", "id % 350 - 175.0 AS lon0", "id % 350 - 174.0 AS lon1")
+    boxes = watershed_jobs.regions(extents)
+    assert 1 < len(boxes) <= watershed_jobs.MAX_REGIONS
+    for row in extents.collect():
+        assert any(s <= row.lat0 and row.lat1 <= n and w <= row.lon0 and row.lon1 <= e for s, n, w, e in boxes)
+
+
+def test_merged_point_series_read_the_grid_once(spark, data_dir):
+    plan = _plan(point_jobs.point_series_merge(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("grid_obs.parquet") == 1
