@@ -17,6 +17,7 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 ANCHOR = "^(?:licen[cs]|lizen[sz])"
 REACH = 12
+BLOCK_WORDS = 500
 GRANTED = "(?:released|distributed|available|provided|published|offered|shared)"
 
 #: Label, keyword and name (a regex over single-spaced words) of each license family.
@@ -96,12 +97,18 @@ def detections(docs: DataFrame, text: str = "text") -> DataFrame:
     keywords = F.array(*(F.lit(keyword) for keyword in sorted({rule[1] for rule in rules()})))
     words = F.split(F.trim(F.regexp_replace(F.lower(F.col(text)), NOT_WORD, " ")), " ")
     gated = docs.where(F.col(text).rlike(HINT)).select("doc_id", words.alias("words"))
+    # Long texts are cut into blocks that overlap by a window, so that no place carries the whole text along.
+    firsts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(BLOCK_WORDS))
+    blocks = gated.where(F.size("words") > 0).select("doc_id", F.inline(F.transform(firsts, lambda first: F.struct(
+        F.greatest(first - REACH, F.lit(0)).alias("before"), first.alias("first"),
+        F.slice("words", F.greatest(first - REACH, F.lit(0)) + 1, first - F.greatest(first - REACH, F.lit(0)) + BLOCK_WORDS + REACH).alias("words")))))
     notice = lambda word, i: (word == "under") & F.get("words", i - 1).rlike(f"^{GRANTED}$")
-    middles = F.filter(F.transform("words", lambda word, i: F.when(word.rlike(ANCHOR) | word.isin(BODY_MIDDLES) | notice(word, i), i)),
-                       lambda i: i.isNotNull())
-    windows = gated.select("doc_id", "words", F.explode(middles).alias("middle")).select(
-        "doc_id", F.greatest(F.col("middle") - REACH, F.lit(0)).alias("offset"), "middle", "words").select(
-        "doc_id", "offset", F.slice("words", F.col("offset") + 1, F.col("middle") - F.col("offset")).alias("left"),
+    own = lambda i: (F.col("before") + i >= F.col("first")) & (F.col("before") + i < F.col("first") + BLOCK_WORDS)
+    middles = F.filter(F.transform("words", lambda word, i: F.when(
+        own(i) & (word.rlike(ANCHOR) | word.isin(BODY_MIDDLES) | notice(word, i)), i)), lambda i: i.isNotNull())
+    left = F.greatest(F.col("middle") - REACH, F.lit(0))
+    windows = blocks.select("doc_id", "before", "words", F.explode(middles).alias("middle")).select(
+        "doc_id", (F.col("before") + left).alias("offset"), F.slice("words", left + 1, F.col("middle") - left).alias("left"),
         F.slice("words", F.col("middle") + 1, F.lit(REACH + 1)).alias("right"))
     line = F.concat(F.lit(" "), F.array_join("left", " "), F.when(F.size("left") > 0, " ").otherwise(""), F.lit("="), F.array_join("right", " "), F.lit(" "))
     around = F.concat("left", "right")
