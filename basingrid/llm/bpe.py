@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -246,7 +247,7 @@ _tokens: dict[int, list[bytes]] = {}
 
 
 def tokenizer(spark: SparkSession, path: str):
-    """Three column functions for the rank file at ``path``: text to packed ids, packed ids to text, and text to both.
+    """Column functions for the rank file at ``path``: text to packed ids, packed ids to text, text to both, and text to their number.
 
     Null text encodes as no tokens; null ids decode to an empty text. The driver reads the file, so that
     executors need no copy of it. The third does the same as the first two in one Python worker; apart, each
@@ -270,13 +271,18 @@ def tokenizer(spark: SparkSession, path: str):
         ids = to_ids(texts)
         return pa.StructArray.from_arrays([ids, to_text(ids)], ["token_ids", "decoded"])
 
+    def count(texts: pa.Array) -> pa.Array:
+        distinct = texts.dictionary_encode()
+        lengths = pc.cast(pc.binary_length(to_ids(distinct.dictionary)), pa.int64())
+        return pc.fill_null(pc.take(pc.divide(lengths, 4), distinct.indices), 0)
+
     return (F.arrow_udf(to_ids, "binary"), F.arrow_udf(to_text, "string"),
-            F.arrow_udf(to_both, "token_ids binary, decoded string"))
+            F.arrow_udf(to_both, "token_ids binary, decoded string"), F.arrow_udf(count, "long"))
 
 
 def encode_documents(docs: DataFrame, ranks: str, text: str | Column = "text") -> DataFrame:
     """Add ``token_ids`` (packed little-endian unsigned 32-bit ids) and ``n_tokens`` to every row."""
-    to_ids, _, _ = tokenizer(docs.sparkSession, ranks)
+    to_ids, *_ = tokenizer(docs.sparkSession, ranks)
     return docs.withColumn("token_ids", to_ids(text)).withColumn("n_tokens", count_ids())
 
 
@@ -285,20 +291,19 @@ def count_ids() -> Column:
 
 
 def token_counter(spark: SparkSession, ranks: str):
-    """A column function that gives the number of a text's tokens."""
-    to_ids, _, _ = tokenizer(spark, ranks)
-    return lambda text: (F.octet_length(to_ids(text)) / 4).cast("long")
+    """A column function that gives the number of a text's tokens; texts that repeat, such as roles, are encoded once a batch."""
+    return tokenizer(spark, ranks)[3]
 
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``."""
-    _, to_text, _ = tokenizer(encoded.sparkSession, ranks)
+    _, to_text, *_ = tokenizer(encoded.sparkSession, ranks)
     return encoded.withColumn("decoded", to_text("token_ids"))
 
 
 def round_trip(docs: DataFrame, ranks: str, text: str | Column = "text") -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``decoded`` to every row, in one pass."""
-    _, _, to_both = tokenizer(docs.sparkSession, ranks)
+    _, _, to_both, _ = tokenizer(docs.sparkSession, ranks)
     both = docs.withColumn("round_trip", to_both(text))
     return both.withColumns({"token_ids": F.col("round_trip.token_ids"), "decoded": F.col("round_trip.decoded")}).drop(
         "round_trip").withColumn("n_tokens", count_ids())
