@@ -92,8 +92,8 @@ def utm_north_to_lonlat(x: Column, y: Column, zone: Column) -> tuple[Column, Col
     return lon, F.degrees(phi)
 
 
-def lonlat_to_utm_north(lon: Column, lat: Column, zone: Column) -> tuple[Column, Column]:
-    """Forward WGS84 UTM (north), for points within 80 degrees of the zone's central meridian."""
+def _sphere_from_lonlat(lon: Column, lat: Column, zone: Column) -> tuple[Column, Column]:
+    """Transverse mercator coordinates of a point on the conformal sphere."""
     phi = F.radians(lat)
     dlam = F.radians(lon - (zone.cast("double") * 6.0 - 183.0))
     tau = F.tan(phi)
@@ -101,6 +101,16 @@ def lonlat_to_utm_north(lon: Column, lat: Column, zone: Column) -> tuple[Column,
     tau_p = tau * F.sqrt(1.0 + sigma * sigma) - sigma * F.sqrt(1.0 + tau * tau)
     xi_p = F.atan2(tau_p, F.cos(dlam))
     eta_p = F.asinh(F.sin(dlam) / F.sqrt(tau_p * tau_p + F.cos(dlam) * F.cos(dlam)))
+    return xi_p, eta_p
+
+
+def lonlat_to_utm_north(lon: Column, lat: Column, zone: Column) -> tuple[Column, Column]:
+    """Forward WGS84 UTM (north), for points within 80 degrees of the zone's central meridian."""
+    return _utm_from_sphere(*_sphere_from_lonlat(lon, lat, zone))
+
+
+def _utm_from_sphere(xi_p: Column, eta_p: Column) -> tuple[Column, Column]:
+    """Easting and northing from transverse mercator coordinates on the conformal sphere."""
     xi = xi_p
     eta = eta_p
     for j, a in enumerate(_ALPHA, start=1):
@@ -115,10 +125,19 @@ def from_lonlat(lon: Column, lat: Column, epsg: str | Column) -> tuple[Column, C
     NULL for other codes and for points that the projection cannot place: the poles in web mercator, and
     points over 80 degrees from the central meridian in UTM.
     """
-    code = as_col(epsg)
+    return _from_lonlat(lon, lat, as_col(epsg), *lonlat_to_utm_north(lon, lat, as_col(epsg) % 100))
+
+
+def project_from_lonlat(df: DataFrame, lon: str = "lon", lat: str = "lat", epsg: str = "epsg") -> DataFrame:
+    """Add ``x`` and ``y`` as :func:`from_lonlat` gives them, in stages, so that the plan holds each series once."""
+    xi, eta = _sphere_from_lonlat(F.col(lon), F.col(lat), F.col(epsg) % 100)
+    x, y = _from_lonlat(F.col(lon), F.col(lat), F.col(epsg), *_utm_from_sphere(F.col("_xi"), F.col("_eta")))
+    return df.withColumns({"_xi": xi, "_eta": eta}).withColumns({"x": x, "y": y}).drop("_xi", "_eta")
+
+
+def _from_lonlat(lon: Column, lat: Column, code: Column, east: Column, north: Column) -> tuple[Column, Column]:
     south = (code >= 32701) & (code <= 32760)
     placed = (is_utm_north(code) | south) & (F.cos(F.radians(lon - (code % 100 * 6.0 - 183.0))) > math.cos(math.radians(80)))
-    east, north = lonlat_to_utm_north(lon, lat, code % 100)
     mercator = (code == 3857) & (F.abs(lat) < 90)
     x = F.when(code == 4326, lon).when(mercator, WEB_MERCATOR_RADIUS * F.radians(lon)).when(placed, east)
     y = (F.when(code == 4326, lat)

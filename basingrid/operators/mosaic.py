@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basingrid.functions.projection import UTM_SOUTH_FALSE_NORTHING, from_lonlat, project_to_lonlat
+from basingrid.functions.projection import UTM_SOUTH_FALSE_NORTHING, project_from_lonlat, project_to_lonlat
 from basingrid.operators import sizing
 from basingrid.operators.elevation import GeoTransform, masked
 
@@ -50,11 +50,10 @@ def mosaic(sheets: DataFrame, gt: GeoTransform) -> DataFrame:
     lines = footprints(sheets, gt).withColumn("py", F.explode(F.sequence("py_lo", "py_hi")))
     targets = lines.repartition("sheet_id", "py").withColumn("px", F.explode(F.sequence("px_lo", "px_hi")))
     lon, lat = gt.x0 + (F.col("px") + 0.5) * gt.dx, gt.y0 + (F.col("py") + 0.5) * gt.dy
-    x, y = from_lonlat(lon, lat, "epsg")
     # Stored, so that filters and join keys do not repeat the projection's long series.
-    placed, _ = sizing.materialize(targets.select(
-        "sheet_id", "px", "py", "width", "height", F.floor((x - F.col("x0")) / F.col("dx")).alias("column"),
-        F.floor((y - F.col("y0")) / F.col("dy")).alias("row")), "placed")
+    placed, _ = sizing.materialize(project_from_lonlat(targets.withColumns({"lon": lon, "lat": lat})).select(
+        "sheet_id", "px", "py", "width", "height", F.floor((F.col("x") - F.col("x0")) / F.col("dx")).alias("column"),
+        F.floor((F.col("y") - F.col("y0")) / F.col("dy")).alias("row")), "placed")
     inside = placed.where("row >= 0 and row < height and column >= 0 and column < width")
     rows = sheets.select("sheet_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.col("height") - 1), lambda i: F.slice("elevation", i * F.col("width") + 1, F.col("width")))).alias("row", "values"))
