@@ -2,7 +2,8 @@
 
 Each round links the larger neighbours of every node to its smallest neighbour, then does the same for
 the smaller ones, until every component is a star around its smallest node. Minima are aggregated before
-the shuffle and joined back, so a node with very many links is never gathered in one place.
+the shuffle and joined back, so a node with very many links is never gathered in one place. All joins are between
+tables that grow with the graph, so none is broadcast: that would take Spark's driver memory in every round.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str = "stars"
     stars = scratch.store(name, down)
     while True:
         ends = stars.union(stars.select("b", "a"))
-        lowest = ends.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        lowest = ends.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")).hint("merge")
         linked = ends.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         linked = scratch.store(f"{name}-linked", linked.union(stars.join(lowest, "a").select("a", "low")).distinct())
-        lowest = linked.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = linked.groupBy("a").agg(F.min("b").alias("low")).hint("merge")
         joined = linked.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         stars = scratch.store(name, joined.union(lowest).distinct())
         centres = stars.select(F.col("b").alias("a"))

@@ -158,7 +158,7 @@ def neighbourhoods(shared: DataFrame, scratch: Scratch) -> DataFrame:
     rarest = F.slice("found", 1, F.size("found") - F.greatest("spare", F.lit(0)))
     rarest = scratch.store("rarest", ranked.where(F.size("found") > F.col("spare")).select("set_name", F.explode(rarest.shingle).alias("shingle")))
     lowest = rarest.groupBy("shingle").agg(F.min("set_name").alias("low"), F.max("set_name").alias("high")).where("low < high")
-    edges = rarest.join(lowest, "shingle").select(F.col("set_name").alias("a"), F.col("low").alias("b")).distinct()
+    edges = rarest.join(lowest.hint("merge"), "shingle").select(F.col("set_name").alias("a"), F.col("low").alias("b")).distinct()
     return connected_components(edges, scratch, "neighbourhoods")
 
 
@@ -249,7 +249,7 @@ def blocks(classes: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Deal sets (set_name, doc_id, copies) to blocks: small neighbourhoods share one, large ones are divided and every two of their parts meet in one."""
     total = neighbours.count()
     sizes = neighbours.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("parts"))
-    placed = classes.join(neighbours.join(sizes, "component").withColumnRenamed("node", "set_name"), "set_name")
+    placed = classes.join(neighbours.join(sizes.hint("merge"), "component").withColumnRenamed("node", "set_name").hint("merge"), "set_name")
     small = placed.where("parts = 1").select(
         F.pmod(F.xxhash64("component"), F.lit(-(-total // BLOCK_DOCUMENTS) or 1)).alias("area"), F.lit(-1).cast("long").alias("i"),
         F.lit(-1).cast("long").alias("j"), F.lit(2).alias("side"), "set_name", "doc_id", "copies")
@@ -290,19 +290,20 @@ def similar_documents(docs: DataFrame, text: str = "text", percent: int = PERCEN
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names), lists(shingles.view(np.int64), offsets)],
                                                  ["doc_id", "set_name", "shingles"])
 
-    # Where sets are dealt is decided before they are read, so that each is sent to its block at once.
-    texts = docs.join(placed.select("doc_id"), "doc_id", "left_semi")
+    # Where sets are dealt is decided before they are read, so that each is sent to its block at once. What grows with the corpus
+    # is merged, not broadcast: Spark judges a table by its compressed files, and would build it in its driver's memory.
+    texts = docs.join(placed.select("doc_id").hint("merge"), "doc_id", "left_semi")
     sets = texts.mapInArrow(collect, "doc_id long, set_name long, shingles array<long>")
-    found = sets.join(placed, ["doc_id", "set_name"]).groupBy("area", "i", "j").applyInArrow(
+    found = sets.join(placed.hint("merge"), ["doc_id", "set_name"]).groupBy("area", "i", "j").applyInArrow(
         lambda block: linked(block, percent), "doc_id long, n_links long, low long")
     found = scratch.store("links", found)
     parts = connected_components(found.select(F.col("doc_id").alias("a"), F.col("low").alias("b")), scratch).withColumnRenamed("node", "doc_id")
     links = found.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    classes = classes.join(parts, "doc_id", "left").join(links, "doc_id", "left").select(
+    classes = classes.join(parts.hint("merge"), "doc_id", "left").join(links.hint("merge"), "doc_id", "left").select(
         "set_name", F.coalesce("component", "doc_id").alias("component"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     scratch.drop("placed", "rarest", "neighbourhoods")
     named = F.col("doc_id").isNotNull()
-    return signed.drop("frequent").join(classes, "set_name", "left").select(
+    return signed.drop("frequent").join(classes.hint("merge"), "set_name", "left").select(
         "doc_id", "n_shingles", F.when(named, F.coalesce("component", "doc_id")).alias("component_id"),
         F.when(named, F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"))
 

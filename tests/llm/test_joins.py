@@ -124,3 +124,10 @@ def test_word_counts(spark):
     docs = spark.createDataFrame([("Élan élan ÉLAN, don't",), (None,), ("",), ("DON1don日don",)], "text string").coalesce(1)
     assert dict(spelling.word_counts(docs).collect()) == {"Élan": 2, "élan": 1, "don": 4, "t": 1}
     assert spelling.spelling_variants(spelling.word_counts(docs.limit(0))).count() == 0
+
+
+def test_tables_that_grow_with_the_corpus_are_not_broadcast(spark):
+    classes = spark.range(100).selectExpr("id AS set_name", "id AS doc_id", "1L AS copies")
+    near = spark.range(100).selectExpr("id AS node", "id DIV 2 AS component")
+    plan = shingle_join.blocks(classes, near)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
