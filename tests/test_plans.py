@@ -98,3 +98,11 @@ def test_many_extents_share_few_regions(spark):
 def test_merged_point_series_read_the_grid_once(spark, data_dir):
     plan = _plan(point_jobs.point_series_merge(spark, f"{data_dir}/sf0.001"))
     assert plan.count("grid_obs.parquet") == 1
+
+
+def test_written_series_are_stored_once_per_cell(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    for job, name, keys in ((point_jobs.point_timeseries, "cell_series", ["variable", "time", "lat", "lon"]),
+                            (watershed_jobs.watershed_climate, "steps", ["time", "lat", "lon"])):
+        stored = spark.read.parquet(*(file for file in job(spark, folder).inputFiles() if f"/{name}/" in file))
+        assert stored.count() == stored.select(keys).distinct().count() > 0
