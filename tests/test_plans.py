@@ -100,6 +100,13 @@ def test_merged_point_series_read_the_grid_once(spark, data_dir):
     assert plan.count("grid_obs.parquet") == 1
 
 
+def test_copies_collapse_before_rows_meet_points_or_watersheds(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    for job in (watershed_jobs.polygon_clip, point_jobs.point_series_merge):
+        plan = _plan(job(spark, folder))
+        assert plan.index(", Inner, BuildRight") < plan.index("Exchange")
+
+
 def test_written_series_are_stored_once_per_cell(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     for job, name, keys in ((point_jobs.point_timeseries, "cell_series", ["variable", "time", "lat", "lon"]),
