@@ -20,7 +20,8 @@ COUNTS_SCHEMA = ("file_name string, loaded_at timestamp_ntz, n_rows bigint, n_la
                  "watermark timestamp_ntz")
 
 
-def flag_late(spark: SparkSession, landing: str, schema, target: str, delay_days: int = 31) -> DataFrame:
+def flag_late(spark: SparkSession, landing: str, schema, target: str, delay_days: int = 31,
+              files_per_batch: int = 1) -> DataFrame:
     """Per (file, load): rows, late rows and the batch watermark; late rows in ``late``."""
     marks, counts, late = f"{target}/marks", f"{target}/counts", f"{target}/late"
 
@@ -34,18 +35,15 @@ def flag_late(spark: SparkSession, landing: str, schema, target: str, delay_days
         watermarks = known.select("loaded_at", watermark.alias("watermark"))
         flagged = batch.join(F.broadcast(watermarks), "loaded_at").withColumn(
             "is_late", F.coalesce(F.col("time") < F.col("watermark"), F.lit(False)))
+        # Both results read the delivered files: counting needs few of their columns, which is cheaper than keeping all rows.
         flagged = flagged.withColumn("batch_id", F.lit(batch_id))
-        flagged.persist()
-        try:
-            (flagged.where("is_late").drop("is_late")
-                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(late))
-            (flagged.groupBy("batch_id", "file_name", "loaded_at", "watermark")
-                    .agg(F.count("*").alias("n_rows"), F.count_if("is_late").alias("n_late"))
-                    .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(counts))
-        finally:
-            flagged.unpersist()
-
-    run_batches(landing_stream(spark, landing, schema), f"{target}/checkpoint", handle)
+        (flagged.where("is_late").drop("is_late")
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(late))
+        (flagged.groupBy("batch_id", "file_name", "loaded_at", "watermark")
+                .agg(F.count("*").alias("n_rows"), F.count_if("is_late").alias("n_late"))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(counts))
+
+    run_batches(landing_stream(spark, landing, schema, files_per_batch), f"{target}/checkpoint", handle)
     if not path_exists(spark, counts):
         return spark.createDataFrame([], COUNTS_SCHEMA)
     c = spark.read.parquet(counts)
