@@ -118,7 +118,8 @@ def merge_variables(grid: DataFrame, variables: Iterable[str] = VARIABLES) -> Da
     for name in names:
         v = F.when(F.col("variable") == name, F.col("value"))
         aggs += [F.max(v).alias(f"_{name}_hi"), F.min(v).alias(f"_{name}_lo")]
-    wide = rows.groupBy("time", "lat", "lon").agg(*aggs)
+    keys = ["time", "lat", "lon"]
+    wide = dealt(rows, keys).groupBy(*keys).agg(*aggs)
     out = [F.col("time"), F.col("lat"), F.col("lon")]
     for name in names:
         hi, lo = F.col(f"_{name}_hi"), F.col(f"_{name}_lo")
