@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basingrid.functions.cells import cell_lat, cell_lon, nan_to_null
+from basingrid.operators.grid import dealt
 
 # Time steps per day of each variable: 6-hourly reanalysis, daily product.
 STEPS_PER_DAY = {"t2m": 4, "tp": 4, "precipitation": 1}
@@ -38,8 +39,9 @@ def duplicate_keys(grid: DataFrame) -> DataFrame:
     rows = grid.select("variable", "time", cell_lat("lat").alias("lat"), cell_lon("lon").alias("lon"),
                        "file_name", nan_to_null("value").alias("value"))
     # One aggregation pass, no distinct expansion: a key's file and value sets
-    # are bounded by the deliveries that carry it and are combined map-side.
-    out = rows.groupBy("variable", "time", "lat", "lon").agg(
+    # are bounded by the deliveries that carry it.
+    keys = ["variable", "time", "lat", "lon"]
+    out = dealt(rows, keys).groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
         F.array_sort(F.collect_set("file_name")).alias("files"),
         F.size(F.collect_set("value")).cast("long").alias("n_values"))
