@@ -20,7 +20,8 @@ STEPS_PER_DAY = {"t2m": 4, "tp": 4, "precipitation": 1}
 def file_quality(grid: DataFrame) -> DataFrame:
     """Per file: rows, distinct stored keys, missing values by kind, time and load ranges."""
     v = F.col("value")
-    per_key = grid.groupBy("file_name", "variable", "time", "lat", "lon").agg(
+    keys = ["file_name", "variable", "time", "lat", "lon"]
+    per_key = dealt(grid, keys).groupBy(*keys).agg(
         F.count("*").alias("n"), F.count_if(v.isNull()).alias("n_null"),
         F.count_if(F.isnan(v)).alias("n_nan"), F.count_if(v < 0).alias("n_negative"),
         F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"))
