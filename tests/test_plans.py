@@ -6,8 +6,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from basingrid.operators import climate, grid, quality
-from basingrid.plans import point_jobs, watershed_jobs
+from basingrid.operators import climate, grid, quality, rainfall
+from basingrid.plans import ingest_jobs, point_jobs, watershed_jobs
 from basingrid.sources import slabs
 from basingrid.sources.tables import read_table
 
@@ -113,3 +113,21 @@ def test_written_series_are_stored_once_per_cell(spark, data_dir):
                             (watershed_jobs.watershed_climate, "steps", ["time", "lat", "lon"])):
         stored = spark.read.parquet(*(file for file in job(spark, folder).inputFiles() if f"/{name}/" in file))
         assert stored.count() == stored.select(keys).distinct().count() > 0
+
+
+def _grid_rows(spark):
+    return spark.range(2000).selectExpr(
+        "'a.nc' AS file_name", "element_at(array('tp', 'precipitation'), int(id % 2) + 1) AS variable",
+        "timestamp_ntz'2019-01-01 00:00:00' + make_dt_interval(int(id div 20)) AS time", "float(50 + id div 2 % 10 / 10) AS lat",
+        "float(-10) AS lon", "double(1) AS value", "timestamp_ntz'2021-01-01 00:00:00' AS loaded_at")
+
+
+def _shuffles(df) -> int:
+    return _plan(df).count("Exchange ")
+
+
+def test_archive_rows_are_merged_in_one_shuffle(spark):
+    merged = ingest_jobs._merge_wide(ingest_jobs._values_by_column(_grid_rows(spark)), 8, [(2019, month) for month in range(1, 5)])
+    assert _shuffles(merged) == 1
+    placed = merged.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct(F.month("time")).alias("months"))
+    assert placed.agg(F.max("months")).first()[0] == 1
