@@ -131,3 +131,11 @@ def test_archive_rows_are_merged_in_one_shuffle(spark):
     assert _shuffles(merged) == 1
     placed = merged.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct(F.month("time")).alias("months"))
     assert placed.agg(F.max("months")).first()[0] == 1
+
+
+def test_a_year_of_a_cell_stays_together(spark, monkeypatch):
+    monkeypatch.setattr(grid, "TASK_ROWS", 250)
+    rows = _grid_rows(spark)
+    series = point_jobs._unique_on_cells(rows, grid.cells(rows))
+    tasks = series.withColumn("task", F.spark_partition_id()).groupBy("lat", "lon", F.year("time")).agg(F.count_distinct("task").alias("tasks"))
+    assert tasks.agg(F.max("tasks")).first()[0] == 1
