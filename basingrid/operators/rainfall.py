@@ -1,7 +1,7 @@
 """Rainfall statistics and corrections from the daily product and the reanalysis steps.
 
-Copies of a row collapse first (see :func:`basingrid.operators.grid.single_values`), shuffled by step; what
-follows needs one more shuffle by cell, whose history has at most one row per step.
+Copies of a row collapse first (see :func:`basingrid.operators.grid.single_values`); what follows works on
+each cell, whose history has at most one row per step.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basingrid.functions.units import MM_PER_M
-from basingrid.operators.grid import cell_rows, of_variable, single_values
+from basingrid.operators.grid import cell_rows, dealt, of_variable, place, single_values
 
 DURATIONS = (1, 2, 3, 5, 10)
 
@@ -49,14 +49,17 @@ def corrected_precipitation(grid: DataFrame) -> DataFrame:
     The factor compares both over the dates on which the product has a value and no reanalysis step is missing; it
     is 1 where there are none, or where their reanalysis steps don't add up to more than 0.
     """
-    steps = single_values(cell_rows(grid.where(F.col("variable").isin("tp", "precipitation"))))
+    rows = grid.where(F.col("variable").isin("tp", "precipitation"))
+    # Dealt by cell and month once; neither collapsing copies nor the windows below need a further shuffle.
+    keyed = cell_rows(rows).withColumns({"place": place(), "month": F.month("time")})
+    steps = single_values(dealt(keyed, ["place", "month"], rows), ["place", "month"])
     is_tp = F.col("variable") == "tp"
-    # Dealt by cell and month once; the windows below need no further shuffle.
-    dealt = steps.select("lat", "lon", "time", is_tp.alias("is_tp"), F.month("time").alias("month"), F.to_date("time").alias("day"),
-                         F.when(is_tp, F.col("value") * MM_PER_M).otherwise(F.col("value")).alias("mm")).repartition("lat", "lon", "month")
-    month, day = Window.partitionBy("lat", "lon", "month"), Window.partitionBy("lat", "lon", "month", "day")
+    month_of_cell = ["place", "month", "lat", "lon"]
+    steps = steps.select(*month_of_cell, "time", is_tp.alias("is_tp"), F.to_date("time").alias("day"),
+                         F.when(is_tp, F.col("value") * MM_PER_M).otherwise(F.col("value")).alias("mm"))
+    month, day = Window.partitionBy(*month_of_cell), Window.partitionBy(*month_of_cell, "day")
     both = F.max("is_tp").over(day) & ~F.min("is_tp").over(day)
-    usable = dealt.withColumn("usable", both & (F.count("mm").over(day) == F.count("*").over(day)))
+    usable = steps.withColumn("usable", both & (F.count("mm").over(day) == F.count("*").over(day)))
     product = F.sum(F.when(F.col("usable") & ~F.col("is_tp"), F.col("mm"))).over(month)
     reanalysis = F.sum(F.when(F.col("usable") & F.col("is_tp"), F.col("mm"))).over(month)
     factor = F.when(reanalysis > 0, product / reanalysis).otherwise(1.0)
