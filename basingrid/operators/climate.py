@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basingrid.functions.units import KELVIN_OFFSET, MM_PER_M
-from basingrid.operators.grid import cell_rows, of_variable, step_values
+from basingrid.operators.grid import cell_rows, of_variable, place, single_values, step_values
 
 
 def mean_temperature(grid: DataFrame) -> DataFrame:
@@ -69,15 +69,22 @@ def precipitation_product_comparison(grid: DataFrame) -> DataFrame:
                          "product_mm", (F.col("product_mm") - F.col("reanalysis_mm")).alias("diff_mm")))
 
 
-def daily_weather(steps: DataFrame) -> DataFrame:
+def weather_day() -> F.Column:
+    """The day that a step belongs to: ``tp`` at 00:00 counts to the day before."""
+    return F.when(F.col("variable") == "tp", F.to_date(F.col("time") - F.expr("INTERVAL 1 SECOND"))).otherwise(F.to_date("time"))
+
+
+def daily_weather(rows: DataFrame) -> DataFrame:
     """Per cell and day: precipitation, and the least, greatest and mean temperature in degrees C.
 
-    ``steps`` has one row per (variable, time, lat, lon). ``tp`` adds up through the day, from 01:00 to the next day's 00:00, so
+    ``rows`` carry cell keys; their copies collapse (see :func:`basingrid.operators.grid.single_values`), in the same shuffle
+    that gathers the days. ``tp`` adds up through the day, from 01:00 to the next day's 00:00, so
     the value at 00:00 is the whole amount of the day before; without it the day's precipitation is NULL.
     """
     is_tp, midnight = F.col("variable") == "tp", F.col("time") == F.date_trunc("day", "time").cast("timestamp_ntz")
-    day = F.when(is_tp, F.to_date(F.col("time") - F.expr("INTERVAL 1 SECOND"))).otherwise(F.to_date("time"))
+    keyed = rows.withColumns({"place": place(), "day": weather_day()}).repartition("place", "day")
     celsius = F.when(F.col("variable") == "t2m", F.col("value") - KELVIN_OFFSET)
-    return steps.groupBy("lat", "lon", day.alias("day")).agg(
+    days = single_values(keyed, ["place", "day"]).groupBy("place", "lat", "lon", "day").agg(
         F.max(F.when(is_tp & midnight, F.col("value") * MM_PER_M)).alias("precipitation_mm"),
         F.min(celsius).alias("tmin_c"), F.max(celsius).alias("tmax_c"), F.avg(celsius).alias("tmean_c"), F.count(celsius).alias("n_t2m"))
+    return days.drop("place")

@@ -130,6 +130,10 @@ def test_corrections_shuffle_the_steps_once(spark):
     assert _shuffles(rainfall.corrected_precipitation(_grid_rows(spark))) == 1
 
 
+def test_daily_weather_shuffles_the_steps_once(spark):
+    assert _shuffles(climate.daily_weather(grid.cell_rows(_grid_rows(spark)))) == 1
+
+
 def test_archive_rows_are_merged_in_one_shuffle(spark):
     merged = ingest_jobs._merge_wide(ingest_jobs._values_by_column(_grid_rows(spark)), 8, [(2019, month) for month in range(1, 5)])
     assert _shuffles(merged) == 1
