@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from basingrid.operators import climate, grid, quality, rainfall
+from basingrid.operators import climate, grid, quality, rainfall, stations
 from basingrid.plans import ingest_jobs, point_jobs, watershed_jobs
 from basingrid.sources import slabs
 from basingrid.sources.tables import read_table
@@ -147,3 +147,12 @@ def test_a_year_of_a_cell_stays_together(spark, monkeypatch):
     series = point_jobs._unique_on_cells(rows, grid.cells(rows))
     tasks = series.withColumn("task", F.spark_partition_id()).groupBy("lat", "lon", F.year("time")).agg(F.count_distinct("task").alias("tasks"))
     assert tasks.agg(F.max("tasks")).first()[0] == 1
+
+
+def test_a_year_of_station_lines_is_written_out_once_per_cell(spark):
+    rows = grid.cell_rows(_grid_rows(spark))
+    years = stations.series_years(rows.union(rows).where("variable = 'precipitation'"))
+    assert _shuffles(years) == 1
+    got = years.orderBy("lat").collect()
+    assert len(got) == 10 and {row.n_steps for row in got} == {100}
+    assert got[0].text == "\n".join(["1.000"] * 100)
