@@ -156,3 +156,13 @@ def test_a_year_of_station_lines_is_written_out_once_per_cell(spark):
     got = years.orderBy("lat").collect()
     assert len(got) == 10 and {row.n_steps for row in got} == {100}
     assert got[0].text == "\n".join(["1.000"] * 100)
+
+
+def test_days_are_shuffled_per_cell_not_per_station(spark, monkeypatch):
+    monkeypatch.setattr(grid, "TASK_ROWS", 1000)
+    days = spark.range(400).selectExpr("50 + id % 4 / 10D AS lat", "-10D AS lon", "date_add(date'2021-01-01', int(id div 4)) AS day")
+    numbered = spark.range(40).selectExpr("id div 4 AS aoi_id", "int(id % 4 + 1) AS id", "50 + id % 4 / 10D AS lat", "-10D AS lon", "true AS in_aoi")
+    placed = watershed_jobs.on_stations(days, numbered, 100)
+    assert placed.count() == placed.select("aoi_id", "id", "day").distinct().count() == 4000
+    plan = _plan(placed)
+    assert plan.index("Generate") < plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning")
