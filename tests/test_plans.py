@@ -10,6 +10,7 @@ from basingrid.operators import climate, grid, quality, rainfall, stations
 from basingrid.plans import ingest_jobs, point_jobs, watershed_jobs
 from basingrid.sources import slabs
 from basingrid.sources.tables import read_table
+from basingrid.streaming import monthly_totals
 
 
 def _plan(df) -> str:
@@ -166,3 +167,12 @@ def test_days_are_shuffled_per_cell_not_per_station(spark, monkeypatch):
     assert placed.count() == placed.select("aoi_id", "id", "day").distinct().count() == 4000
     plan = _plan(placed)
     assert plan.index("Generate") < plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning")
+
+
+def test_streamed_months_are_merged_in_one_shuffle(spark):
+    rows = grid.cell_rows(_grid_rows(spark), keep=["time"])
+    merged = monthly_totals.merged_steps(rows.union(rows), 8, [(2019, month) for month in range(1, 5)])
+    assert _shuffles(merged) == 1 and merged.count() == 1000
+    placed = merged.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct(F.month("time")).alias("keys"), F.count("*").alias("rows"))
+    assert placed.agg(F.max("keys")).first()[0] == 1
+    assert placed.agg(F.max("rows")).first()[0] <= 250
