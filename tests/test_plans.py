@@ -10,7 +10,7 @@ from basingrid.operators import climate, grid, quality, rainfall, stations
 from basingrid.plans import ingest_jobs, point_jobs, watershed_jobs
 from basingrid.sources import slabs
 from basingrid.sources.tables import read_table
-from basingrid.streaming import monthly_totals
+from basingrid.streaming import monthly_totals, station_series
 
 
 def _plan(df) -> str:
@@ -176,3 +176,13 @@ def test_streamed_months_are_merged_in_one_shuffle(spark):
     placed = merged.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct(F.month("time")).alias("keys"), F.count("*").alias("rows"))
     assert placed.agg(F.max("keys")).first()[0] == 1
     assert placed.agg(F.max("rows")).first()[0] <= 250
+
+
+def test_streamed_station_steps_are_merged_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(grid, "TASK_ROWS", 250)
+    rows = grid.cell_rows(_grid_rows(spark), keep=["time"])
+    merged = station_series.merged_steps(rows.union(rows), [50 + i / 10 for i in range(10)])
+    assert _shuffles(merged) == 1 and merged.count() == 1000
+    placed = merged.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("lat").alias("keys"), F.count("*").alias("rows"))
+    assert placed.agg(F.max("keys")).first()[0] == 1
+    assert placed.agg(F.max("rows")).first()[0] <= 250
