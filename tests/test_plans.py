@@ -169,6 +169,24 @@ def test_days_are_shuffled_per_cell_not_per_station(spark, monkeypatch):
     assert plan.index("Generate") < plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning")
 
 
+def test_rows_are_looked_up_once_however_many_boxes_overlap(spark, scratch, monkeypatch):
+    rows = _grid_rows(spark)
+    rows.union(rows.limit(1)).union(rows.withColumn("lon", F.expr("float(350)"))).write.parquet(f"{scratch}/grid_obs.parquet")
+    tops = {1: 50.1, 2: 50.35, 3: 50.9, 4: 49.99}
+    spark.createDataFrame(
+        [(aoi, aoi, "box", 4326, [[(-10.2, 49.9), (-10.0, 49.9), (-10.0, top), (-10.2, top)]]) for aoi, top in tops.items()],
+        "feature_id long, aoi_id long, name string, epsg int, rings array<array<struct<x double, y double>>>",
+    ).write.parquet(f"{scratch}/watersheds.parquet")
+    stored = spark.read.parquet(f"{scratch}/grid_obs.parquet").drop("loaded_at").collect()
+    expected = sorted((aoi, *row) for row in stored for aoi, top in tops.items() if round(row.lat, 2) <= top)
+    for most in (watershed_jobs.MAX_LISTED_IDS, 0):
+        monkeypatch.setattr(watershed_jobs, "MAX_LISTED_IDS", most)
+        found = watershed_jobs.bbox_subset(spark, scratch)
+        assert sorted(map(tuple, found.collect())) == expected
+        plan = _plan(found)
+        assert plan.index("Generate explode") < plan.index("Join") and "round(" not in plan
+
+
 def test_streamed_months_are_merged_in_one_shuffle(spark):
     rows = grid.cell_rows(_grid_rows(spark), keep=["time"])
     merged = monthly_totals.merged_steps(rows.union(rows), 8, [(2019, month) for month in range(1, 5)])
